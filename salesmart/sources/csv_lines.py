@@ -29,8 +29,10 @@ EXPORT_HEADER = ("Invoice", "StockCode", "Description", "Quantity", "InvoiceDate
 BRONZE_TEXT_COLUMNS = ("invoice", "stock_code", "description", "quantity", "invoice_date", "price", "customer_id", "country")
 
 # One field: a quoted field with doubled inner quotes, or a run of non-comma characters.
+# The line is split after a comma is put in front of it, so every field follows a comma
+# and no match is empty (an empty first field would otherwise be skipped).
 _FIELD = r'"(?:[^"]|"")*"|[^,]*'
-_SPLIT = r"(?:^|,)(" + _FIELD + r")"
+_SPLIT = r",(" + _FIELD + r")"
 # A well-formed line of exactly eight fields; unquoted fields hold no quote character.
 _STRICT_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
 _EIGHT_FIELDS = "^" + _STRICT_FIELD + ("," + _STRICT_FIELD) * 7 + "$"
@@ -47,7 +49,7 @@ def split_fields(text: Column) -> Column:
 
     An empty unquoted field is NULL and an empty quoted field is ``''``.
     """
-    tokens = F.regexp_extract_all(text, F.lit(_SPLIT), 1)
+    tokens = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_SPLIT), 1)
 
     def value(tok: Column) -> Column:
         quoted = tok.startswith('"') & tok.endswith('"') & (F.length(tok) >= 2)
