@@ -31,6 +31,11 @@ MAX_CENTRES = 1_000
 FIT_DECIMALS = 9
 
 
+def layout_partitions(customers: int, per_partition: int = 1_000_000, minimum: int = 16) -> int:
+    """Partition count for the fit layout: one per ``per_partition`` customers, at least ``minimum``."""
+    return max(minimum, -(-int(customers) // per_partition))
+
+
 def stable_layout(df: DataFrame, key: str, partitions: int) -> DataFrame:
     """Hash-partition by ``key`` into a fixed count and sort within partitions."""
     return df.repartition(partitions, key).sortWithinPartitions(key)

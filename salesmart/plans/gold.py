@@ -74,17 +74,23 @@ def product_catalog(silver: DataFrame) -> DataFrame:
     )
 
 
-def fit_segments(features: DataFrame, k: int = 4, seed: int = 42, partitions: int = 16):
+def fit_segments(features: DataFrame, k: int = 4, seed: int = 42, partitions: int | None = None):
     """Fit k-means on the scaled RFM points of the gold customer table.
 
+    The fit layout has ``partitions`` partitions, or by default one per
+    million customers (at least 16): a count that depends only on the
+    customers, so the same customers always give the same layout and result.
     Returns the model and the points with their ``Cluster``.
     """
-    points = km.kmeans_points(checkpointed(features), partitions=partitions)
+    features = checkpointed(features)
+    if partitions is None:
+        partitions = km.layout_partitions(features.count())
+    points = km.kmeans_points(features, partitions=partitions)
     model = km.fit_kmeans(points, k=k, seed=seed)
     return model, km.assign_clusters(points, model)
 
 
-def segment_customers(features: DataFrame, k: int = 4, seed: int = 42, partitions: int = 16) -> DataFrame:
+def segment_customers(features: DataFrame, k: int = 4, seed: int = 42, partitions: int | None = None) -> DataFrame:
     """Cluster customers and name clusters 0, 1, 2 'VIP', 'Loyal', 'Potential', others 'At Risk'.
 
     Cluster numbers are arbitrary, so the names need not rank value; see
@@ -94,13 +100,13 @@ def segment_customers(features: DataFrame, k: int = 4, seed: int = 42, partition
     return km.label_segments(assigned).select(*SEGMENT_COLUMNS)
 
 
-def segment_customers_ranked(features: DataFrame, k: int = 4, seed: int = 42, partitions: int = 16) -> DataFrame:
+def segment_customers_ranked(features: DataFrame, k: int = 4, seed: int = 42, partitions: int | None = None) -> DataFrame:
     """As :func:`segment_customers`, but names follow the segment's value score."""
     _, assigned = fit_segments(features, k, seed, partitions)
     return km.ranked_labels(assigned).select(*SEGMENT_COLUMNS)
 
 
-def segment_centres(features: DataFrame, k: int = 4, seed: int = 42, partitions: int = 16) -> DataFrame:
+def segment_centres(features: DataFrame, k: int = 4, seed: int = 42, partitions: int | None = None) -> DataFrame:
     """Fitted centres with their sizes, in the stored-centre layout."""
     model, assigned = fit_segments(features, k, seed, partitions)
     spark = features.sparkSession
@@ -126,9 +132,12 @@ def segment_summary(segments: DataFrame) -> DataFrame:
     )
 
 
-def segment_cost_by_k(features: DataFrame, ks=range(2, 9), seed: int = 42, partitions: int = 16) -> DataFrame:
+def segment_cost_by_k(features: DataFrame, ks=range(2, 9), seed: int = 42, partitions: int | None = None) -> DataFrame:
     """Within-segment sum of squared distances for each k, to judge the choice of k."""
-    points = km.kmeans_points(checkpointed(features), partitions=partitions).persist()
+    features = checkpointed(features)
+    if partitions is None:
+        partitions = km.layout_partitions(features.count())
+    points = km.kmeans_points(features, partitions=partitions).persist()
     try:
         rows = []
         for k in ks:

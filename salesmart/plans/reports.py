@@ -543,17 +543,23 @@ def silver_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def redelivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export file, lines whose business content also arrived in another file.
 
-    Rows are first counted per (business columns, file); a window over the
-    business columns then sees one row per file holding that content, so a
-    much-repeated line never gathers its copies into one task.
+    Rows are first counted per (business columns, file), keeping each file's
+    earliest load time; a window over the business columns then sees one row
+    per file holding that content, so a much-repeated line never gathers its
+    copies into one task.  One more grouping by file gives the repeated and
+    total lines from the same scan, with no join.
     """
     b = bronze(spark, data_dir)
-    per_file = b.groupBy(*BUSINESS_COLUMNS, "source_file").agg(F.count("*").alias("n"))
-    w = Window.partitionBy(*BUSINESS_COLUMNS)
-    flagged = per_file.withColumn("files", F.count("*").over(w))
-    repeated = flagged.where(F.col("files") >= 2).groupBy("source_file").agg(F.sum("n").alias("repeated_lines"))
-    totals = b.groupBy("source_file").agg(F.count("*").alias("total_lines"), F.min("loaded_at").alias("first_loaded"))
-    return repeated.join(totals, "source_file").select(
+    per_file = b.groupBy(*BUSINESS_COLUMNS, "source_file").agg(
+        F.count("*").alias("n"), F.min("loaded_at").alias("first_loaded")
+    )
+    flagged = per_file.withColumn("files", F.count("*").over(Window.partitionBy(*BUSINESS_COLUMNS)))
+    per_source = flagged.groupBy("source_file").agg(
+        F.sum(F.when(F.col("files") >= 2, F.col("n")).otherwise(F.lit(0))).alias("repeated_lines"),
+        F.sum("n").alias("total_lines"),
+        F.min("first_loaded").alias("first_loaded"),
+    )
+    return per_source.where(F.col("repeated_lines") > 0).select(
         "source_file", F.col("repeated_lines").cast("bigint"), F.col("total_lines").cast("bigint"), "first_loaded"
     )
 
