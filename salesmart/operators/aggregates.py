@@ -73,6 +73,33 @@ def reference_date(silver: DataFrame, ts: str = "invoice_date") -> DataFrame:
     return silver.agg(F.max(ts).alias("anchor"))
 
 
+def customer_recency(silver: DataFrame, key: str = "customer_id", as_of: datetime | None = None) -> DataFrame:
+    """Calendar days from each customer's latest purchase to the anchor (``as_of`` or the latest line)."""
+    return customer_rfm(silver, as_of, key).select(key, "recency")
+
+
+def customer_frequency(silver: DataFrame, key: str = "customer_id") -> DataFrame:
+    """Number of silver lines (not invoices) per customer."""
+    return silver.groupBy(key).agg(F.count("*").alias("frequency"))
+
+
+def customer_monetary(silver: DataFrame, key: str = "customer_id") -> DataFrame:
+    """Total spend per customer."""
+    return silver.groupBy(key).agg(revenue().alias("monetary"))
+
+
+def sales_totals(silver: DataFrame, by: Sequence[Column | str] = ("invoice_date", "country")) -> DataFrame:
+    """Revenue and units per group."""
+    return silver.groupBy(*by).agg(revenue().alias("revenue"), units().alias("sales_volume"))
+
+
+def sales_distinct_counts(silver: DataFrame, by: Sequence[Column | str] = ("invoice_date", "country")) -> DataFrame:
+    """Exact distinct orders and customers per group."""
+    return silver.groupBy(*by).agg(
+        distinct_count("invoice").alias("order_count"), distinct_count("customer_id").alias("customer_count")
+    )
+
+
 def customer_totals(silver: DataFrame, key: str = "customer_id") -> DataFrame:
     """Per customer: latest invoice time, lines (frequency) and spend (monetary)."""
     return silver.groupBy(key).agg(
@@ -92,9 +119,11 @@ def customer_rfm(silver: DataFrame, as_of: datetime | None = None, key: str = "c
 
     Recency counts calendar days from the customer's latest purchase to the
     anchor: ``as_of`` when given (and only lines up to it count), else the
-    latest invoice time in silver.  The anchor is a scalar subquery over the
-    per-customer maxima, so it costs no extra scan; the shuffle feeding both
-    is reused.  A customer with no dated line has NULL recency.
+    latest invoice time in silver.  The anchor is a scalar subquery, computed
+    once as a global aggregate with map-side partials (Catalyst reduces it to
+    a narrow scan of the columns it needs, since a maximum ignores repeats),
+    so no per-customer row passes through one task or the driver.  A
+    customer with no dated line has NULL recency.
     """
     if as_of is not None:
         cutoff = F.lit(as_of).cast("timestamp")

@@ -76,3 +76,22 @@ def test_csv_bronze_cleans_like_typed_bronze(spark):
     silver = clean_transactions(csv_lines.parse_invoice_lines(_lines(spark, texts))).collect()
     got = sorted((r.invoice, r.quantity, r.description, r.invoice_date is None) for r in silver)
     assert got == [("1", 2, "X", False), ("4", 5, "X", True)]
+
+
+def test_ingest_csv_files_lands_text_fields(spark, scratch_dir):
+    from pathlib import Path
+
+    from salesmart.plans import jobs
+
+    # Made-up export file with a quoted comma, padding and a missing customer.
+    Path(f"{scratch_dir}/in").mkdir()
+    Path(f"{scratch_dir}/in/export.csv").write_text(
+        HEADER + "\n" + '1,A,"TRAY, OAK",2,2021-01-01 10:00:00,2.5,10.0,UK\n' + '2,B," PAD ",x,2021-01-01 10:00:00,3 x,,UK\n'
+    )
+    bronze = jobs.ingest_csv_files(spark, f"{scratch_dir}/in", f"{scratch_dir}/bronze")
+    rows = {r.invoice: r for r in bronze.collect()}
+    assert rows["1"].description == "TRAY, OAK" and rows["1"].price == 2.5 and rows["1"].customer_id == 10.0
+    assert rows["2"].description == " PAD " and rows["2"].quantity == "x" and rows["2"].price is None
+    assert rows["2"].customer_id is None and rows["1"].source_file.endswith("export.csv")
+    silver = clean_transactions(bronze).collect()
+    assert [r.invoice for r in silver] == ["1"]
