@@ -34,6 +34,19 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Deal a scan with fewer splits than the session has cores round-robin over all cores.
+
+    Meant for per-line parsing, which is CPU-bound and has no aggregation to
+    spread the work later: a small landed file (one Parquet row group) would
+    otherwise be parsed by a single task.  A scan with at least that many
+    splits, as any large table has, is returned unchanged, so at scale this
+    adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read CSV files with a header line.
 
