@@ -74,15 +74,19 @@ def product_catalog(silver: DataFrame) -> DataFrame:
     )
 
 
-def fit_segments(features: DataFrame, k: int = 4, seed: int = 42, partitions: int | None = None):
+def fit_segments(features: DataFrame, k: int = 4, seed: int = 42, partitions: int | None = None,
+                 materialize: bool = True):
     """Fit k-means on the scaled RFM points of the gold customer table.
 
     The fit layout has ``partitions`` partitions, or by default one per
     million customers (at least 16): a count that depends only on the
     customers, so the same customers always give the same layout and result.
-    Returns the model and the points with their ``Cluster``.
+    With ``materialize`` the features are checkpointed first, so the fit and
+    the scoring do not recompute them; pass False when they are read from a
+    stored table.  Returns the model and the points with their ``Cluster``.
     """
-    features = checkpointed(features)
+    if materialize:
+        features = checkpointed(features)
     if partitions is None:
         partitions = km.layout_partitions(features.count())
     points = km.kmeans_points(features, partitions=partitions)
@@ -90,25 +94,28 @@ def fit_segments(features: DataFrame, k: int = 4, seed: int = 42, partitions: in
     return model, km.assign_clusters(points, model)
 
 
-def segment_customers(features: DataFrame, k: int = 4, seed: int = 42, partitions: int | None = None) -> DataFrame:
+def segment_customers(features: DataFrame, k: int = 4, seed: int = 42, partitions: int | None = None,
+                      materialize: bool = True) -> DataFrame:
     """Cluster customers and name clusters 0, 1, 2 'VIP', 'Loyal', 'Potential', others 'At Risk'.
 
     Cluster numbers are arbitrary, so the names need not rank value; see
     :func:`segment_customers_ranked`.
     """
-    _, assigned = fit_segments(features, k, seed, partitions)
+    _, assigned = fit_segments(features, k, seed, partitions, materialize)
     return km.label_segments(assigned).select(*SEGMENT_COLUMNS)
 
 
-def segment_customers_ranked(features: DataFrame, k: int = 4, seed: int = 42, partitions: int | None = None) -> DataFrame:
+def segment_customers_ranked(features: DataFrame, k: int = 4, seed: int = 42, partitions: int | None = None,
+                             materialize: bool = True) -> DataFrame:
     """As :func:`segment_customers`, but names follow the segment's value score."""
-    _, assigned = fit_segments(features, k, seed, partitions)
+    _, assigned = fit_segments(features, k, seed, partitions, materialize)
     return km.ranked_labels(assigned).select(*SEGMENT_COLUMNS)
 
 
-def segment_centres(features: DataFrame, k: int = 4, seed: int = 42, partitions: int | None = None) -> DataFrame:
+def segment_centres(features: DataFrame, k: int = 4, seed: int = 42, partitions: int | None = None,
+                    materialize: bool = True) -> DataFrame:
     """Fitted centres with their sizes, in the stored-centre layout."""
-    model, assigned = fit_segments(features, k, seed, partitions)
+    model, assigned = fit_segments(features, k, seed, partitions, materialize)
     spark = features.sparkSession
     centres = spark.createDataFrame(
         [(i, *c) for i, c in km.centre_rows(model)],

@@ -138,14 +138,15 @@ def publish_segments(
 ) -> DataFrame:
     """Segmentation table from the gold customer table."""
     features = read_table(spark, customers_path, format)
-    segments = gold.segment_customers_ranked(features) if ranked else gold.segment_customers(features)
+    fit = gold.segment_customers_ranked if ranked else gold.segment_customers
+    segments = fit(features, materialize=False)
     replace_table(segments, path, format)
     return read_table(spark, path, format)
 
 
 def publish_centres(spark: SparkSession, customers_path: str, path: str, format: str = "parquet") -> DataFrame:
     """Fit the segment centres and store them in the stored-centre layout."""
-    centres = gold.segment_centres(read_table(spark, customers_path, format))
+    centres = gold.segment_centres(read_table(spark, customers_path, format), materialize=False)
     replace_table(centres.drop("size"), path, format)
     return centres
 

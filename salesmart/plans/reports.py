@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import (
@@ -595,3 +595,97 @@ def csv_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{run}/quarantine"
     write_parquet(csv_lines.malformed_lines(export_lines(spark, data_dir)), path)
     return read_parquet(spark, path)
+
+
+# ---------------------------------------------------------------- added reports
+
+
+def product_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sold and returned units per stock code, and the share of sold units that came back.
+
+    Sales are the silver lines (positive quantities); returns are the
+    negative-quantity lines that cleaning removes.  Both come from one pass
+    over the deduplicated lines, grouped once by stock code.
+    """
+    prepared = prepare_lines(bronze(spark, data_dir))
+    sold = F.col("quantity") > 0
+    returned = F.col("quantity") < 0
+    per = prepared.groupBy("stock_code").agg(
+        F.count_if(sold).alias("sold_lines"),
+        F.sum(F.when(sold, F.col("quantity"))).cast("bigint").alias("sold_units"),
+        F.count_if(returned).alias("return_lines"),
+        (-F.sum(F.when(returned, F.col("quantity")))).cast("bigint").alias("returned_units"),
+        (-F.sum(F.when(returned, line_amount()))).alias("returned_value"),
+    )
+    kept = per.where((F.col("sold_lines") > 0) | (F.col("return_lines") > 0))
+    return kept.select(
+        "stock_code",
+        F.col("sold_lines").cast("bigint"),
+        F.coalesce("sold_units", F.lit(0)).cast("bigint").alias("sold_units"),
+        F.col("return_lines").cast("bigint"),
+        F.coalesce("returned_units", F.lit(0)).cast("bigint").alias("returned_units"),
+        F.coalesce("returned_value", F.lit(0.0)).alias("returned_value"),
+        F.try_divide(F.coalesce("returned_units", F.lit(0)).cast("double"), F.col("sold_units")).alias("return_rate"),
+    )
+
+
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classic 1-5 RFM scores per customer from approximate quintiles of each feature.
+
+    The customer table is checkpointed once; the quintile cut points come
+    from one global sketch aggregate over it (no sort of all customers).  Recent buyers score high on recency; frequent and
+    high-spending buyers score high on the other two.  ``rfm_cell`` joins the
+    three digits, for example ``'545'``.
+    """
+    rfm = checkpointed(
+        agg.customer_rfm(silver(spark, data_dir)).where(F.col("recency").isNotNull() & F.col("monetary").isNotNull())
+    )
+    probs = [0.2, 0.4, 0.6, 0.8]
+    cuts = rfm.select(
+        F.struct(
+            *[F.percentile_approx(c, probs, 10_000).alias(c) for c in ("recency", "frequency", "monetary")]
+        ).alias("cuts")
+    ).scalar()
+
+    def above(c: str) -> Column:
+        hits = [F.when(cuts[c][i] < F.col(c), 1).otherwise(0) for i in range(len(probs))]
+        total = hits[0]
+        for h in hits[1:]:
+            total = total + h
+        return total
+
+    r_score = (F.lit(5) - above("recency")).cast("int")
+    f_score = (F.lit(1) + above("frequency")).cast("int")
+    m_score = (F.lit(1) + above("monetary")).cast("int")
+    scored = rfm.select(
+        "customer_id", "recency", "frequency", "monetary",
+        r_score.alias("r_score"), f_score.alias("f_score"), m_score.alias("m_score"),
+    )
+    return scored.withColumn(
+        "rfm_cell", F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"), F.col("m_score").cast("string"))
+    )
+
+
+def country_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue per country with the previous calendar month's revenue and the change.
+
+    Lines roll up to one row per country and month before the window, so
+    the largest country contributes one row per month.  A month without
+    sales before it has NULL previous revenue and growth.
+    """
+    s = silver(spark, data_dir).where(F.col("invoice_date").isNotNull())
+    monthly = s.groupBy("country", month_start(utc_date("invoice_date")).alias("month")).agg(
+        agg.revenue().alias("revenue")
+    )
+    w = Window.partitionBy("country").orderBy("month")
+    prev_month = F.lag("month").over(w)
+    prev_rev = F.when(prev_month == F.add_months(F.col("month"), -1), F.lag("revenue").over(w))
+    out = monthly.select("country", "month", "revenue", prev_rev.alias("previous_revenue"))
+    return out.select(
+        "country",
+        F.year("month").alias("year"),
+        F.month("month").alias("month"),
+        "revenue",
+        "previous_revenue",
+        F.try_divide(F.col("revenue") - F.col("previous_revenue"), F.col("previous_revenue")).alias("growth"),
+    )

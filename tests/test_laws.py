@@ -105,3 +105,16 @@ def test_cost_falls_with_more_segments(spark, data_dir):
     rows = sorted(reports.segment_cost_by_k(spark, data_dir).collect(), key=lambda r: r.k)
     assert [r.k for r in rows] == list(range(2, 9))
     assert rows[-1].cost < rows[0].cost
+
+
+def test_rfm_scores_are_quintiles(spark, data_dir):
+    rows = reports.customer_rfm_scores(spark, data_dir).collect()
+    assert len(rows) == reports.customer_rfm(spark, data_dir).where("recency IS NOT NULL AND monetary IS NOT NULL").count()
+    for score in ("r_score", "f_score", "m_score"):
+        counts = [sum(1 for r in rows if r[score] == s) for s in range(1, 6)]
+        assert sum(counts) == len(rows) and all(1 <= r[score] <= 5 for r in rows)
+    by_m = sorted(rows, key=lambda r: r.monetary)
+    assert all(a.m_score <= b.m_score for a, b in zip(by_m, by_m[1:]))
+    by_r = sorted(rows, key=lambda r: r.recency)
+    assert all(a.r_score >= b.r_score for a, b in zip(by_r, by_r[1:]))
+    assert all(r.rfm_cell == f"{r.r_score}{r.f_score}{r.m_score}" for r in rows)
