@@ -11,7 +11,7 @@ keyed on the distinct value, so they too stay skew-safe.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -126,7 +126,8 @@ def customer_rfm(silver: DataFrame, as_of: datetime | None = None, key: str = "c
     customer with no dated line has NULL recency.
     """
     if as_of is not None:
-        cutoff = F.lit(as_of).cast("timestamp")
+        instant = as_of if as_of.tzinfo is not None else as_of.replace(tzinfo=timezone.utc)
+        cutoff = F.lit(instant).cast("timestamp")
         lines = silver.where(F.col("invoice_date") <= cutoff)
         totals = customer_totals(lines, key)
         anchor = cutoff

@@ -201,7 +201,7 @@ def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_rfm_as_of(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Point-in-time RFM using only silver lines up to ``as_of`` (UTC)."""
+    """Point-in-time RFM using only silver lines up to ``as_of`` (a naive time is read as UTC)."""
     return agg.customer_rfm(silver(spark, data_dir), as_of=as_of)
 
 

@@ -20,7 +20,7 @@ csv_bronze AS (
 ),
 checked AS (
     SELECT line_id, file_name, line_no,
-           CASE WHEN NOT regexp_full_match(text, '(?:"(?:[^"]|"")*"|[^,"]*),(?:"(?:[^"]|"")*"|[^,"]*),(?:"(?:[^"]|"")*"|[^,"]*),(?:"(?:[^"]|"")*"|[^,"]*),(?:"(?:[^"]|"")*"|[^,"]*),(?:"(?:[^"]|"")*"|[^,"]*),(?:"(?:[^"]|"")*"|[^,"]*),(?:"(?:[^"]|"")*"|[^,"]*)') THEN 'field_count'
+           CASE WHEN NOT regexp_full_match(text, '(?:"(?:[^"]|"")*"|(?:[^,"][^,]*)?),(?:"(?:[^"]|"")*"|(?:[^,"][^,]*)?),(?:"(?:[^"]|"")*"|(?:[^,"][^,]*)?),(?:"(?:[^"]|"")*"|(?:[^,"][^,]*)?),(?:"(?:[^"]|"")*"|(?:[^,"][^,]*)?),(?:"(?:[^"]|"")*"|(?:[^,"][^,]*)?),(?:"(?:[^"]|"")*"|(?:[^,"][^,]*)?),(?:"(?:[^"]|"")*"|(?:[^,"][^,]*)?)') THEN 'field_count'
                 WHEN NOT coalesce(regexp_full_match(f[4], '-?[0-9]+'), false) THEN 'bad_quantity'
                 WHEN NOT coalesce(regexp_full_match(f[6], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'), false) THEN 'bad_price'
                 WHEN f[7] IS NOT NULL AND f[7] <> '' AND NOT regexp_full_match(f[7], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN 'bad_customer'

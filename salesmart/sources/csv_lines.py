@@ -33,8 +33,9 @@ BRONZE_TEXT_COLUMNS = ("invoice", "stock_code", "description", "quantity", "invo
 # and no match is empty (an empty first field would otherwise be skipped).
 _FIELD = r'"(?:[^"]|"")*"|[^,]*'
 _SPLIT = r",(" + _FIELD + r")"
-# A well-formed line of exactly eight fields; unquoted fields hold no quote character.
-_STRICT_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
+# A well-formed line of exactly eight fields: each field is quoted and closed, or does not
+# start with a quote (an opening quote without its closing quote makes the line malformed).
+_STRICT_FIELD = r'(?:"(?:[^"]|"")*"|(?:[^,"][^,]*)?)'
 _EIGHT_FIELDS = "^" + _STRICT_FIELD + ("," + _STRICT_FIELD) * 7 + "$"
 
 

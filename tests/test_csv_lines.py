@@ -48,9 +48,14 @@ def test_malformed_line_reasons(spark):
         "6,A,X,2,2021-01-01 10:00:00,2.5,ten,UK",
         "7,A,X,12 ,2021-01-01 10:00:00,2.5,,UK",
         "8,A,X,-2,7/3/2023 9:05,2.5,,UK",
+        '9,A,12" RULER,2,2021-01-01 10:00:00,2.5,10.0,UK',
+        '10,A,"DONE"x,2,2021-01-01 10:00:00,2.5,10.0,UK',
     ]
     got = {r.line_no: r.reason for r in csv_lines.malformed_lines(_lines(spark, texts)).collect()}
-    assert got == {3: "field_count", 4: "field_count", 5: "bad_quantity", 6: "bad_price", 7: "bad_customer", 8: "bad_quantity"}
+    assert got == {
+        3: "field_count", 4: "field_count", 5: "bad_quantity", 6: "bad_price", 7: "bad_customer", 8: "bad_quantity",
+        11: "field_count",
+    }
 
 
 def test_type_inference(spark):
