@@ -8,7 +8,8 @@ doubles:
 * appends go to Spark's Parquet file sink, whose commit log makes each batch
   land exactly once (readers only see committed files);
 * aggregates run in update mode with their state in the state store and are
-  written per batch to an upsert changelog (:mod:`changelog`).
+  written per batch to an upsert changelog (:mod:`changelog`); exact distinct
+  counts come from per-pair dedups, so no state row holds a whole group.
 
 Cleaning keeps the batch job's rules.  Its dedup remembers every distinct
 line in the state store for as long as the query lives, because a repeated
@@ -120,27 +121,55 @@ def clean_transactions(spark: SparkSession, landing: str, silver_path: str, chec
     return _start(silver.writeStream.format("parquet").outputMode("append"), checkpoint, available_now, silver_path)
 
 
-def _kpi_columns(names: Sequence[str]):
+def kpi_stream(silver: DataFrame, keys: Sequence[tuple[str, object]], names: Sequence[str]) -> DataFrame:
+    """Streaming revenue, units and exact distinct orders and customers per group.
+
+    Structured Streaming has no distinct aggregate, and keeping each group's
+    set of invoices in one state row would make a busy group (one day of the
+    largest country) huge.  Instead two extra dedups remember each (group,
+    invoice) and (group, customer) pair once; their first appearances count
+    1 in a union with the lines, and one additive aggregate sums everything.
+    Every state row stays small, whatever the size of a group.
+    """
     rev, vol, orders, customers = names
-    return [
-        F.sum(line_amount()).alias(rev),
-        F.sum("quantity").cast("bigint").alias(vol),
-        F.size(F.collect_set("invoice")).cast("bigint").alias(orders),
-        F.size(F.collect_set("customer_id")).cast("bigint").alias(customers),
-    ]
+    key_cols = [F.col(c) if isinstance(c, str) else c for _, c in keys]
+    key_names = [n for n, _ in keys]
+    keyed = silver.select(
+        *[c.alias(n) for n, c in zip(key_names, key_cols)], "invoice", "customer_id", "quantity",
+        line_amount().alias("amount"),
+    )
+    no_amount = F.lit(None).cast("double")
+    no_units = F.lit(None).cast("bigint")
+    first_orders = keyed.dropDuplicates([*key_names, "invoice"]).select(
+        *key_names, F.lit(1).alias("o"), F.lit(0).alias("c"), no_amount.alias("a"), no_units.alias("q")
+    )
+    first_customers = keyed.dropDuplicates([*key_names, "customer_id"]).select(
+        *key_names, F.lit(0).alias("o"), F.lit(1).alias("c"), no_amount.alias("a"), no_units.alias("q")
+    )
+    lines = keyed.select(
+        *key_names, F.lit(0).alias("o"), F.lit(0).alias("c"), F.col("amount").alias("a"),
+        F.col("quantity").cast("bigint").alias("q"),
+    )
+    merged = first_orders.unionByName(first_customers).unionByName(lines)
+    return merged.groupBy(*key_names).agg(
+        F.sum("a").alias(rev),
+        F.sum("q").cast("bigint").alias(vol),
+        F.sum("o").cast("bigint").alias(orders),
+        F.sum("c").cast("bigint").alias(customers),
+    )
 
 
 def business_performance(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
                          max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep the gold KPIs per invoice timestamp and country current.
 
-    Distinct orders and customers per group are kept as sets in the state
-    store; a late line updates its group, and each batch writes the changed
-    groups to the changelog at ``table_path``.
+    A late line updates its group; each batch writes the changed groups to
+    the changelog at ``table_path``.
     """
     silver = clean_stream(read_landing(spark, landing, BRONZE_SCHEMA, max_files))
-    grouped = silver.groupBy(F.col("invoice_date").alias("InvoiceDate"), F.col("country").alias("Country")).agg(
-        *_kpi_columns(("Revenue", "SalesVolume", "OrderCount", "CustomerCount"))
+    grouped = kpi_stream(
+        silver, [("InvoiceDate", "invoice_date"), ("Country", "country")],
+        ("Revenue", "SalesVolume", "OrderCount", "CustomerCount"),
     )
     shaped = add_calendar_parts(grouped.withColumn("AOV", average_order_value("Revenue", "OrderCount")), "InvoiceDate")
     out = shaped.select(*GOLD_BUSINESS_COLUMNS)
@@ -151,8 +180,9 @@ def sales_by_day_country(spark: SparkSession, landing: str, table_path: str, che
                          max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep daily per-country KPIs current; late lines update the day of their invoice."""
     silver = clean_stream(read_landing(spark, landing, BRONZE_SCHEMA, max_files))
-    grouped = silver.groupBy(utc_date("invoice_date").alias("sales_date"), "country").agg(
-        *_kpi_columns(("revenue", "sales_volume", "order_count", "customer_count"))
+    grouped = kpi_stream(
+        silver, [("sales_date", utc_date("invoice_date")), ("country", "country")],
+        ("revenue", "sales_volume", "order_count", "customer_count"),
     )
     out = grouped.withColumn("aov", average_order_value("revenue", "order_count"))
     return _start(out.writeStream.outputMode("update").foreachBatch(changelog.epoch_writer(table_path)), checkpoint, available_now)
