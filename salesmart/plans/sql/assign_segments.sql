@@ -26,27 +26,29 @@ rfm AS (
     FROM per_customer
 ),
 complete AS (SELECT * FROM rfm WHERE recency IS NOT NULL AND monetary IS NOT NULL),
-stats AS (
-    SELECT avg(recency) AS mr, coalesce(stddev_samp(recency), 0) AS sr, avg(frequency) AS mf,
-           coalesce(stddev_samp(frequency), 0) AS sf, avg(monetary) AS mm, coalesce(stddev_samp(monetary), 0) AS sm
-    FROM complete
-),
 points AS (
     SELECT customer_id AS CustomerID,
-           CASE WHEN sr = 0 THEN 0.0 ELSE (recency - mr) / sr END AS Recency_Scaled,
-           CASE WHEN sf = 0 THEN 0.0 ELSE (frequency - mf) / sf END AS Frequency_Scaled,
-           CASE WHEN sm = 0 THEN 0.0 ELSE (monetary - mm) / sm END AS Monetary_Scaled
-    FROM complete CROSS JOIN stats
+           CASE WHEN coalesce(stddev_samp(recency) OVER (), 0) = 0 THEN 0.0
+                ELSE (recency - avg(recency) OVER ()) / stddev_samp(recency) OVER () END AS Recency_Scaled,
+           CASE WHEN coalesce(stddev_samp(frequency) OVER (), 0) = 0 THEN 0.0
+                ELSE (frequency - avg(frequency) OVER ()) / stddev_samp(frequency) OVER () END AS Frequency_Scaled,
+           CASE WHEN coalesce(stddev_samp(monetary) OVER (), 0) = 0 THEN 0.0
+                ELSE (monetary - avg(monetary) OVER ()) / stddev_samp(monetary) OVER () END AS Monetary_Scaled
+    FROM complete
+),
+centres AS (
+    SELECT list(cluster_id ORDER BY cluster_id) AS ids,
+           list([recency_scaled, frequency_scaled, monetary_scaled] ORDER BY cluster_id) AS xs
+    FROM segment_centres
 ),
 scored AS (
-    SELECT p.*, c.cluster_id,
-           sqrt((p.Recency_Scaled - c.recency_scaled) ^ 2 + (p.Frequency_Scaled - c.frequency_scaled) ^ 2
-                + (p.Monetary_Scaled - c.monetary_scaled) ^ 2) AS distance,
-           row_number() OVER (PARTITION BY p.CustomerID ORDER BY
-                (p.Recency_Scaled - c.recency_scaled) ^ 2 + (p.Frequency_Scaled - c.frequency_scaled) ^ 2
-                + (p.Monetary_Scaled - c.monetary_scaled) ^ 2, c.cluster_id) AS rn
-    FROM points p CROSS JOIN segment_centres c
+    SELECT p.*, (SELECT ids FROM centres) AS ids,
+           list_transform((SELECT xs FROM centres),
+               lambda c: (p.Recency_Scaled - c[1]) ^ 2 + (p.Frequency_Scaled - c[2]) ^ 2 + (p.Monetary_Scaled - c[3]) ^ 2) AS d
+    FROM points p
 )
-SELECT CustomerID, Recency_Scaled, Frequency_Scaled, Monetary_Scaled, cluster_id, distance,
-       CASE cluster_id WHEN 0 THEN 'VIP' WHEN 1 THEN 'Loyal' WHEN 2 THEN 'Potential' ELSE 'At Risk' END AS Customer_Segment
-FROM scored WHERE rn = 1
+SELECT CustomerID, Recency_Scaled, Frequency_Scaled, Monetary_Scaled,
+       ids[list_position(d, list_min(d))] AS cluster_id, sqrt(list_min(d)) AS distance,
+       CASE ids[list_position(d, list_min(d))] WHEN 0 THEN 'VIP' WHEN 1 THEN 'Loyal' WHEN 2 THEN 'Potential'
+            ELSE 'At Risk' END AS Customer_Segment
+FROM scored

@@ -25,17 +25,15 @@ rfm AS (
            CAST(frequency AS BIGINT) AS frequency, monetary
     FROM per_customer
 ),
-stats AS (
-    SELECT avg(recency) AS mr, stddev_samp(recency) AS sr, avg(frequency) AS mf, stddev_samp(frequency) AS sf,
-           avg(monetary) AS mm, stddev_samp(monetary) AS sm
-    FROM rfm
-),
 customers AS (
     SELECT customer_id AS CustomerID, recency AS Recency, frequency AS Frequency, monetary AS Monetary,
-           CASE WHEN coalesce(sr, 0) = 0 THEN 0.0 ELSE (recency - mr) / sr END AS Recency_Scaled,
-           CASE WHEN coalesce(sf, 0) = 0 THEN 0.0 ELSE (frequency - mf) / sf END AS Frequency_Scaled,
-           CASE WHEN coalesce(sm, 0) = 0 THEN 0.0 ELSE (monetary - mm) / sm END AS Monetary_Scaled
-    FROM rfm CROSS JOIN stats
+           CASE WHEN coalesce(stddev_samp(recency) OVER (), 0) = 0 THEN 0.0
+                ELSE (recency - avg(recency) OVER ()) / stddev_samp(recency) OVER () END AS Recency_Scaled,
+           CASE WHEN coalesce(stddev_samp(frequency) OVER (), 0) = 0 THEN 0.0
+                ELSE (frequency - avg(frequency) OVER ()) / stddev_samp(frequency) OVER () END AS Frequency_Scaled,
+           CASE WHEN coalesce(stddev_samp(monetary) OVER (), 0) = 0 THEN 0.0
+                ELSE (monetary - avg(monetary) OVER ()) / stddev_samp(monetary) OVER () END AS Monetary_Scaled
+    FROM rfm
 ),
 business AS (
     SELECT invoice_date AS InvoiceDate, country AS Country,

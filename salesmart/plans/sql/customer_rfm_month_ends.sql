@@ -15,7 +15,7 @@ silver AS (
 ),
 bounds AS (SELECT date_trunc('month', min(invoice_date)) AS lo, date_trunc('month', max(invoice_date)) AS hi FROM silver),
 months AS (SELECT CAST(last_day(CAST(m AS DATE)) AS DATE) AS month_end
-           FROM bounds, generate_series(lo, hi, INTERVAL 1 MONTH) AS g(m))
+           FROM generate_series((SELECT lo FROM bounds), (SELECT hi FROM bounds), INTERVAL 1 MONTH) AS g(m))
 SELECT month_end, customer_id,
        CAST(date_diff('day', CAST(max(invoice_date) AS DATE), month_end) AS INTEGER) AS recency,
        CAST(count(*) AS BIGINT) AS frequency, sum(quantity * price) AS monetary
