@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Columns of an audit report.
 METRIC_COLUMNS = ("table_name", "metric", "column_name", "value")
 
 

@@ -106,3 +106,37 @@ def test_plans_have_no_python_evaluation(silver):
     for df in (gold.business_performance(silver), gold.product_catalog(silver), gold.customer_rfm(silver)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_mllib_scaler_route_matches_column_scaling(silver):
+    from salesmart.operators import features as feat
+
+    rfm = feat.rfm_features(gold.customer_rfm(silver))
+    vectors = feat.assemble_features(rfm)
+    model = feat.fit_scaler(vectors)
+    flat = feat.flatten_vector(feat.standardize(vectors, model), "scaled_features", ["r", "f", "m"])
+    by_vector = {r.CustomerID: (r.r, r.f, r.m) for r in flat.collect()}
+    by_columns = {
+        r.CustomerID: (r.Recency_Scaled, r.Frequency_Scaled, r.Monetary_Scaled)
+        for r in gold.customer_features(silver).collect()
+    }
+    assert by_vector.keys() == by_columns.keys()
+    for k, v in by_vector.items():
+        assert all(abs(a - b) < 1e-9 for a, b in zip(v, by_columns[k]))
+
+
+def test_measure_builders_agree_with_rfm(silver):
+    from salesmart.operators import aggregates as agg
+
+    rfm = {r.customer_id: r for r in agg.customer_rfm(silver).collect()}
+    rec = {r.customer_id: r.recency for r in agg.customer_recency(silver).collect()}
+    freq = {r.customer_id: r.frequency for r in agg.customer_frequency(silver).collect()}
+    mon = {r.customer_id: r.monetary for r in agg.customer_monetary(silver).collect()}
+    assert all(rec[k] == v.recency and freq[k] == v.frequency and abs(mon[k] - v.monetary) < 1e-9 for k, v in rfm.items())
+    anchor = agg.reference_date(silver).first().anchor
+    assert anchor.isoformat() == "2021-04-01T00:01:00"
+    totals = {(r.invoice_date, r.country): r for r in agg.sales_totals(silver).collect()}
+    counts = {(r.invoice_date, r.country): r for r in agg.sales_distinct_counts(silver).collect()}
+    kpis = {(r.InvoiceDate, r.Country): r for r in gold.business_performance(silver).collect()}
+    for k, r in kpis.items():
+        assert totals[k].sales_volume == r.SalesVolume and counts[k].order_count == r.OrderCount
