@@ -76,12 +76,32 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def _plan_root_paths(df: DataFrame) -> list[str]:
+    """Root folders of the file tables a plan reads (one entry per table, not per file)."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    roots = []
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if leaf.getClass().getSimpleName() != "LogicalRelation":
+            continue
+        relation = leaf.relation()
+        if relation.getClass().getSimpleName() != "HadoopFsRelation":
+            continue
+        paths = relation.location().rootPaths()
+        roots += [paths.apply(j).toString() for j in range(paths.size())]
+    return roots
+
+
+def _strip_scheme(path: str) -> str:
+    return path.split(":", 1)[1].lstrip("/") if ":" in path.split("/", 1)[0] else path.lstrip("/")
+
+
 def _guard_self_overwrite(df: DataFrame, path: str) -> None:
-    target = path.rstrip("/") + "/"
-    for f in df.inputFiles():
-        plain = f.split("://", 1)[-1]
-        if f.startswith(target) or plain.startswith(target.split("://", 1)[-1]):
-            raise SelfOverwriteError(f"refusing to overwrite {path}: the plan reads it")
+    target = _strip_scheme(path).rstrip("/")
+    for root in _plan_root_paths(df):
+        source = _strip_scheme(root).rstrip("/")
+        if source == target or source.startswith(target + "/") or target.startswith(source + "/"):
+            raise SelfOverwriteError(f"refusing to overwrite {path}: the plan reads {root}")
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
