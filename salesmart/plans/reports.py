@@ -41,7 +41,16 @@ from salesmart.operators.cleaning import (
 )
 from salesmart.plans import gold, jobs
 from salesmart.sources import csv_lines
-from salesmart.sources.tables import checkpointed, load_table, new_run_dir, read_parquet, table_path, write_parquet
+from salesmart.sources.tables import (
+    checkpointed,
+    load_table,
+    new_run_dir,
+    overwrite_table,
+    read_parquet,
+    replace_table,
+    table_path,
+    write_parquet,
+)
 
 DEFAULT_AS_OF = datetime(2024, 6, 30, 23, 59, 59)
 QUANTILE_PROBABILITIES = (0.05, 0.25, 0.5, 0.75, 0.95)
@@ -90,33 +99,31 @@ def clean_csv_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the gold customer table from silver."""
     run = new_run_dir(spark, "customer_features")
-    silver_path = f"{run}/silver"
-    write_parquet(silver(spark, data_dir), silver_path)
-    return jobs.publish_customers(spark, silver_path, f"{run}/customers")
+    path = f"{run}/customers"
+    overwrite_table(gold.customer_features(silver(spark, data_dir)), path)
+    return read_parquet(spark, path)
 
 
 def business_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the gold business-performance table from silver."""
     run = new_run_dir(spark, "business_performance")
-    silver_path = f"{run}/silver"
-    write_parquet(silver(spark, data_dir), silver_path)
-    return jobs.publish_business(spark, silver_path, f"{run}/business")
+    path = f"{run}/business"
+    replace_table(gold.business_performance(silver(spark, data_dir)), path)
+    return read_parquet(spark, path)
 
 
 def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the gold product catalog from silver."""
     run = new_run_dir(spark, "product_catalog")
-    silver_path = f"{run}/silver"
-    write_parquet(silver(spark, data_dir), silver_path)
-    return jobs.publish_products(spark, silver_path, f"{run}/products")
+    path = f"{run}/products"
+    replace_table(gold.product_catalog(silver(spark, data_dir)), path)
+    return read_parquet(spark, path)
 
 
 def _published_customers(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
     run = new_run_dir(spark, name)
-    silver_path = f"{run}/silver"
-    write_parquet(silver(spark, data_dir), silver_path)
     customers = f"{run}/customers"
-    jobs.publish_customers(spark, silver_path, customers)
+    overwrite_table(gold.customer_features(silver(spark, data_dir)), customers)
     return run, customers
 
 
@@ -155,13 +162,16 @@ def segment_cost_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the silver audit report."""
     run = new_run_dir(spark, "audit_silver")
-    silver_path = f"{run}/silver"
-    write_parquet(silver(spark, data_dir), silver_path)
-    return jobs.publish_audit_silver(spark, silver_path, f"{run}/audit_silver")
+    path = f"{run}/audit_silver"
+    write_parquet(quality.audit_silver(silver(spark, data_dir)), path)
+    return read_parquet(spark, path)
 
 
 def audit_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the three gold tables and their audit report."""
+    """Publish the three gold tables and their audit report.
+
+    Silver is written once and read by all three gold builds.
+    """
     run = new_run_dir(spark, "audit_gold")
     silver_path = f"{run}/silver"
     write_parquet(silver(spark, data_dir), silver_path)
