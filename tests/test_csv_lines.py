@@ -100,3 +100,29 @@ def test_ingest_csv_files_lands_text_fields(spark, scratch_dir):
     assert rows["2"].customer_id is None and rows["1"].source_file.endswith("export.csv")
     silver = clean_transactions(bronze).collect()
     assert [r.invoice for r in silver] == ["1"]
+
+
+def test_parse_agrees_with_python_csv_reader(spark):
+    import csv
+
+    from conftest import data_root
+
+    for folder in ("sf0.001", "odd"):
+        lines = spark.read.parquet(str(data_root() / folder / "invoice_csv.parquet"))
+        parsed = {r.line_id: r for r in csv_lines.data_lines(lines).select("line_id", "fields").collect()}
+        raw = {r.line_id: r.line for r in lines.where("line_no <> 1").collect()}
+        checked = 0
+        for line_id, text in raw.items():
+            text = text[:-1] if text.endswith("\r") else text
+            if text == "" or line_id not in parsed:
+                assert text == "" and line_id not in parsed
+                continue
+            if text.count('"') % 2:
+                continue
+            expected = next(csv.reader([text]))
+            got = parsed[line_id].fields
+            assert len(got) == len(expected), text
+            for g, e in zip(got, expected):
+                assert (g or "") == e, text
+            checked += 1
+        assert checked > 0.9 * len(raw)
