@@ -118,3 +118,17 @@ def test_rfm_scores_are_quintiles(spark, data_dir):
     by_r = sorted(rows, key=lambda r: r.recency)
     assert all(a.r_score >= b.r_score for a, b in zip(by_r, by_r[1:]))
     assert all(r.rfm_cell == f"{r.r_score}{r.f_score}{r.m_score}" for r in rows)
+
+
+@pytest.mark.parametrize("name", ["customer_rfm", "sales_by_day_country", "customer_cohort_retention", "late_lines_by_file"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, name):
+    d = str(data_root() / "sf0.001")
+    utc = sorted(map(tuple, getattr(reports, name)(spark, d).collect()), key=repr)
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    try:
+        other = sorted(map(tuple, getattr(reports, name)(spark, d).collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert len(utc) == len(other)
+    for a, b in zip(utc, other):
+        assert all((x == y) or (isinstance(x, float) and math.isclose(x, y, rel_tol=1e-9)) for x, y in zip(a, b))
