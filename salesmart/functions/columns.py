@@ -105,10 +105,6 @@ def not_missing(c: ColumnOrName) -> Column:
     return col.isNotNull() & ~F.isnan(col)
 
 
-def not_missing_text(c: ColumnOrName) -> Column:
-    return _col(c).isNotNull()
-
-
 def year_of(ts: ColumnOrName) -> Column:
     return F.year(utc_date(ts))
 
@@ -155,7 +151,7 @@ def longest_text_rank(c: ColumnOrName) -> Column:
 
 def fold_text(c: ColumnOrName) -> Column:
     """Lower-case text without surrounding spaces, tabs, line breaks or non-breaking spaces."""
-    return F.lower(F.regexp_replace(_col(c), r"^[\s ]+|[\s ]+$", ""))
+    return F.lower(F.regexp_replace(_col(c), r"^[\s\u00A0]+|[\s\u00A0]+$", ""))
 
 
 # Segment names by cluster number 0, 1, 2; any other number (or NULL) is the default.

@@ -16,7 +16,10 @@ line in the state store for as long as the query lives, because a repeated
 line must be dropped however late it arrives; the key and quantity filters
 run before the dedup, as in the batch plan, so only candidate silver lines
 are remembered.  For large histories run the session with the RocksDB state
-store provider.
+store provider.  A streaming dedup has no map-side step, so within one
+micro-batch all copies of a line meet in one task; that load is bounded by
+the batch size (``max_files``), never by the history, so heavily repeated
+lines call for smaller batches rather than a different plan.
 """
 
 from __future__ import annotations

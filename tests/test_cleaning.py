@@ -117,3 +117,11 @@ def test_schema_conformance_statuses(spark):
 def test_nan_price_is_kept(spark):
     rows = _silver_rows(spark, [("1", "A", "X", 1, "2021-01-01 10:00:00", float("nan"), 1.0, "UK")])
     assert len(rows) == 1 and math.isnan(rows[0].price)
+
+
+def test_country_folding_strips_all_surrounding_white_space(spark):
+    from salesmart.functions.columns import fold_text
+
+    df = spark.createDataFrame([("France",), ("\tfrance ",), ("FRANCE ",), ("Fr ance",)], "country string")
+    got = [r[0] for r in df.select(fold_text("country")).collect()]
+    assert got == ["france", "france", "france", "fr ance"]

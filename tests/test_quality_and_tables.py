@@ -117,3 +117,24 @@ def test_failed_step_stops_later_steps(spark, scratch_dir):
 
     assert Path(f"{root}/silver").exists()
     assert not Path(f"{root}/customers").exists() and not Path(f"{root}/segments").exists()
+
+
+def test_null_profile_counts_every_column(spark):
+    df = spark.createDataFrame([(1, None, float("nan")), (None, "a", None)], "a int, b string, c double")
+    got = {r.column_name: r.value for r in quality.null_profile(df, "t").collect()}
+    assert got == {"a": 1, "b": 1, "c": 1}
+
+
+def test_distinct_pairs_and_csv_round_trip(spark, scratch_dir):
+    from salesmart.operators.aggregates import distinct_values
+    from salesmart.sources.tables import read_csv
+
+    silver = clean_transactions(bronze_frame(spark))
+    pairs = sorted(map(tuple, distinct_values(silver).collect()), key=repr)
+    assert ("A1", "RED MUG") in pairs and ("C3", None) in pairs and len(pairs) == len(set(pairs))
+    path = f"{scratch_dir}/csv"
+    silver.select("invoice", "quantity", "price").write.option("header", True).csv(path)
+    typed = read_csv(spark, path)
+    assert dict(typed.dtypes) == {"invoice": "int", "quantity": "int", "price": "double"}
+    given = read_csv(spark, path, "invoice string, quantity int, price double")
+    assert sorted(map(tuple, given.collect())) == sorted(map(tuple, silver.select("invoice", "quantity", "price").collect()))
