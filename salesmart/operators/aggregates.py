@@ -37,8 +37,13 @@ def units(quantity: str = "quantity") -> Column:
     return F.sum(quantity).cast("bigint")
 
 
-def distinct_count(col: str, approximate: bool = False, rsd: float = 0.01) -> Column:
-    """Distinct non-NULL values; HyperLogLog++ sketch when ``approximate``."""
+def distinct_count(col: str, approximate: bool = False, rsd: float = 0.02) -> Column:
+    """Distinct non-NULL values; a HyperLogLog++ sketch when ``approximate``.
+
+    ``rsd`` is the target relative standard deviation.  The sketch size grows
+    fast as it shrinks (about 21 KB per group at 0.01, 3 KB at 0.02, 1.7 KB at
+    0.03), so fine-grained groupings want a larger value.
+    """
     if approximate:
         return F.approx_count_distinct(col, rsd).cast("bigint")
     return F.count_distinct(F.col(col)).cast("bigint")
@@ -50,19 +55,21 @@ def sales_kpis(
     names: Sequence[str] = KPI_NAMES,
     approximate: bool = False,
     extra: Sequence[Column] = (),
+    rsd: float = 0.02,
 ) -> DataFrame:
     """Revenue, units, distinct orders and customers and average order value per group.
 
     Distinct counts are computed at this grain from the lines, never summed
     from a finer grain.  With ``approximate`` they come from HyperLogLog++
-    sketches (about 1% relative error), which avoids the distinct expand.
+    sketches with relative standard deviation ``rsd``, which avoids the
+    distinct expand and merges map-side.
     """
     rev, vol, orders, customers, aov = names
     grouped = silver.groupBy(*by).agg(
         revenue().alias(rev),
         units().alias(vol),
-        distinct_count("invoice", approximate).alias(orders),
-        distinct_count("customer_id", approximate).alias(customers),
+        distinct_count("invoice", approximate, rsd).alias(orders),
+        distinct_count("customer_id", approximate, rsd).alias(customers),
         *extra,
     )
     return grouped.withColumn(aov, average_order_value(rev, orders))

@@ -50,11 +50,14 @@ def customer_features(silver: DataFrame) -> DataFrame:
     return feat.customer_features(checkpointed(customer_rfm(silver)))
 
 
-def business_performance(silver: DataFrame, approximate: bool = False) -> DataFrame:
+def business_performance(silver: DataFrame, approximate: bool = False, rsd: float = 0.03) -> DataFrame:
     """Sales KPIs per invoice timestamp and country, with calendar parts and AOV.
 
     The grain is the full timestamp; a NULL time or country forms its own
-    group.  With ``approximate`` the distinct counts come from sketches.
+    group.  With ``approximate`` the distinct counts come from sketches of
+    relative deviation ``rsd``: groups at this grain are many and small, so a
+    compact sketch (0.03) costs about as much as the exact count while a
+    1% sketch would cost ten times more.
     """
     s = _silver(silver)
     kpis = agg.sales_kpis(
@@ -62,6 +65,7 @@ def business_performance(silver: DataFrame, approximate: bool = False) -> DataFr
         [F.col("invoice_date").alias("InvoiceDate"), F.col("country").alias("Country")],
         names=agg.GOLD_KPI_NAMES,
         approximate=approximate,
+        rsd=rsd,
     )
     return add_calendar_parts(kpis, "InvoiceDate").select(*BUSINESS_COLUMNS)
 
