@@ -119,3 +119,14 @@ def test_scoring_picks_the_nearest_stored_centre(spark):
         dists = sorted((math.dist(x, c), i) for i, c in centres)
         assert r.cluster_id == dists[0][1]
         assert abs(r.distance - dists[0][0]) < 1e-9
+
+
+def test_segments_do_not_depend_on_the_bronze_layout(spark):
+    from salesmart.operators.cleaning import clean_transactions
+
+    bronze = load_table(spark, str(data_root() / "sf0.001"), "invoice_lines")
+    results = []
+    for layout in (bronze, bronze.repartition(7), bronze.repartition(3, "invoice")):
+        seg = gold.segment_customers(gold.customer_features(clean_transactions(layout)))
+        results.append(sorted((r.CustomerID, r.Customer_Segment) for r in seg.collect()))
+    assert results[0] == results[1] == results[2]
