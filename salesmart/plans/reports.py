@@ -25,6 +25,7 @@ from salesmart.functions.columns import (
     quarter_of,
     strict_timestamp,
     utc_date,
+    utc_hour_start,
     year_of,
 )
 from salesmart.operators import aggregates as agg
@@ -699,3 +700,15 @@ def country_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
         "previous_revenue",
         F.try_divide(F.col("revenue") - F.col("previous_revenue"), F.col("previous_revenue")).alias("growth"),
     )
+
+
+def hourly_sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, units and lines per UTC hour of invoice time and country, over all dated silver lines.
+
+    The batch view of the watermarked hourly stream: the stream drops lines
+    that arrive after their hour was finalized, this report keeps them all.
+    """
+    s = silver(spark, data_dir).where(F.col("invoice_date").isNotNull())
+    return s.groupBy(utc_hour_start("invoice_date").alias("hour_start"), "country").agg(
+        agg.revenue().alias("revenue"), agg.units().alias("units"), F.count("*").alias("lines")
+    )
