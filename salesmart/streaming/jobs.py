@@ -16,10 +16,11 @@ line in the state store for as long as the query lives, because a repeated
 line must be dropped however late it arrives; the key and quantity filters
 run before the dedup, as in the batch plan, so only candidate silver lines
 are remembered.  For large histories run the session with the RocksDB state
-store provider.  A streaming dedup has no map-side step, so within one
-micro-batch all copies of a line meet in one task; that load is bounded by
-the batch size (``max_files``), never by the history, so heavily repeated
-lines call for smaller batches rather than a different plan.
+store provider.  The silver stream deduplicates with an aggregation, which
+combines copies map-side; the KPI streams must aggregate after their dedup,
+which Structured Streaming allows only for ``dropDuplicates``, and that has
+no map-side step, so within one micro-batch all copies of a line meet in one
+task: a load bounded by the batch size (``max_files``), never the history.
 """
 
 from __future__ import annotations
@@ -76,26 +77,18 @@ def _start(writer, checkpoint: str, available_now: bool, path: str | None = None
 def clean_stream(lines: DataFrame) -> DataFrame:
     """Silver lines from a stream of bronze lines, deduplicated across all batches.
 
-    The key and quantity filters read only dedup columns, so applying them
-    first keeps the result equal to the batch job while the dedup state only
-    holds candidate silver lines.  ``price + 0.0`` folds -0.0 into 0.0, as
-    the batch dedup's key normalization does.
+    For streams that aggregate further (KPIs, RFM): a streaming dedup can be
+    followed by an aggregation, a deduplicating aggregation cannot.  The key
+    and quantity filters read only dedup columns, so applying them first
+    keeps the result equal to the batch job while the dedup state only holds
+    candidate silver lines.  ``price + 0.0`` folds -0.0 into 0.0, as the
+    batch dedup's key normalization does.
     """
     kept = lines.select(*BUSINESS_COLUMNS).where(
         not_missing("customer_id") & F.col("invoice").isNotNull() & (F.col("quantity") > 0)
     )
     kept = kept.withColumn("price", F.col("price") + F.lit(0.0))
-    unique = kept.dropDuplicates(list(BUSINESS_COLUMNS))
-    return unique.select(
-        "invoice",
-        "stock_code",
-        F.trim("description").alias("description"),
-        F.col("quantity").cast("int").alias("quantity"),
-        strict_timestamp("invoice_date").alias("invoice_date"),
-        "price",
-        "customer_id",
-        "country",
-    )
+    return silver_columns(kept.dropDuplicates(list(BUSINESS_COLUMNS)))
 
 
 def ingest_bronze(spark: SparkSession, landing: str, bronze_path: str, checkpoint: str,
@@ -117,11 +110,56 @@ def ingest_csv(spark: SparkSession, landing: str, bronze_path: str, checkpoint:
     return _start(parsed.writeStream.format("parquet").outputMode("append"), checkpoint, available_now, bronze_path)
 
 
+def first_seen_lines(lines: DataFrame) -> DataFrame:
+    """Candidate silver lines, each emitted only in the micro-batch that first brings it.
+
+    The dedup is a streaming aggregation over the eight business columns,
+    which combines copies map-side before the shuffle, so a line repeated
+    many times in one batch costs one row per task, not one task for all
+    copies.  Each line records the earliest and latest batch time it was
+    seen; a line updated in this batch whose earliest time is this batch's
+    is new.  Batch times come from the offset log, so a replayed batch sees
+    the same times.
+    """
+    kept = lines.select(*BUSINESS_COLUMNS).where(
+        not_missing("customer_id") & F.col("invoice").isNotNull() & (F.col("quantity") > 0)
+    )
+    seen = kept.withColumn("__seen", F.current_timestamp()).groupBy(*BUSINESS_COLUMNS).agg(
+        F.min("__seen").alias("__first"), F.max("__seen").alias("__last")
+    )
+    return seen.where(F.col("__first") == F.col("__last")).select(*BUSINESS_COLUMNS)
+
+
+def silver_columns(lines: DataFrame) -> DataFrame:
+    """Apply the trim, date parse and casts of the cleaning job to deduplicated lines."""
+    return lines.select(
+        "invoice",
+        "stock_code",
+        F.trim("description").alias("description"),
+        F.col("quantity").cast("int").alias("quantity"),
+        strict_timestamp("invoice_date").alias("invoice_date"),
+        "price",
+        "customer_id",
+        "country",
+    )
+
+
 def clean_transactions(spark: SparkSession, landing: str, silver_path: str, checkpoint: str,
                        max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Maintain silver by appending each batch's new cleaned lines."""
-    silver = clean_stream(read_landing(spark, landing, BRONZE_SCHEMA, max_files))
-    return _start(silver.writeStream.format("parquet").outputMode("append"), checkpoint, available_now, silver_path)
+    """Maintain silver by appending each batch's new cleaned lines.
+
+    Each batch's new lines go to their own ``epoch=<id>`` folder under
+    ``silver_path`` (overwritten if the batch is replayed), so the table is
+    the union of the folders; read it with :func:`read_silver`.
+    """
+    silver = silver_columns(first_seen_lines(read_landing(spark, landing, BRONZE_SCHEMA, max_files)))
+    writer = silver.writeStream.outputMode("update").foreachBatch(changelog.epoch_writer(silver_path))
+    return _start(writer, checkpoint, available_now)
+
+
+def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
+    """The silver table maintained by :func:`clean_transactions`."""
+    return spark.read.parquet(silver_path).drop(changelog.EPOCH)
 
 
 def kpi_stream(silver: DataFrame, keys: Sequence[tuple[str, object]], names: Sequence[str]) -> DataFrame:
