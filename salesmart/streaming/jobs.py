@@ -1,7 +1,7 @@
 """Incremental versions of the ingest, cleaning and KPI jobs.
 
-Every job reads a landing folder of Parquet files as a stream, processes the
-files in arrival order and keeps its progress in a checkpoint folder, so a
+Every job reads a folder of Parquet files as a stream, processes the files
+in arrival order and keeps its progress in a checkpoint folder, so a
 stop and restart resumes after the last committed batch without loss or
 doubles:
 
@@ -11,16 +11,15 @@ doubles:
   written per batch to an upsert changelog (:mod:`changelog`); exact distinct
   counts come from per-pair dedups, so no state row holds a whole group.
 
-Cleaning keeps the batch job's rules.  Its dedup remembers every distinct
-line in the state store for as long as the query lives, because a repeated
-line must be dropped however late it arrives; the key and quantity filters
-run before the dedup, as in the batch plan, so only candidate silver lines
-are remembered.  For large histories run the session with the RocksDB state
-store provider.  The silver stream deduplicates with an aggregation, which
-combines copies map-side; the KPI streams must aggregate after their dedup,
-which Structured Streaming allows only for ``dropDuplicates``, and that has
-no map-side step, so within one micro-batch all copies of a line meet in one
-task: a load bounded by the batch size (``max_files``), never the history.
+The streams chain like the batch layers: landed lines feed the silver
+stream, and the gold streams (KPIs, RFM, hourly sales) read the lines the
+silver stream appends.  Cleaning keeps the batch job's rules.  Its dedup
+remembers every distinct line in the state store for as long as the query
+lives, because a repeated line must be dropped however late it arrives; the
+key and quantity filters run before the dedup, as in the batch plan, so only
+candidate silver lines are remembered.  The dedup is an aggregation, so
+copies of a line combine map-side before the shuffle.  For large histories
+run the session with the RocksDB state store provider.
 """
 
 from __future__ import annotations
@@ -74,23 +73,6 @@ def _start(writer, checkpoint: str, available_now: bool, path: str | None = None
     return writer.start(path) if path else writer.start()
 
 
-def clean_stream(lines: DataFrame) -> DataFrame:
-    """Silver lines from a stream of bronze lines, deduplicated across all batches.
-
-    For streams that aggregate further (KPIs, RFM): a streaming dedup can be
-    followed by an aggregation, a deduplicating aggregation cannot.  The key
-    and quantity filters read only dedup columns, so applying them first
-    keeps the result equal to the batch job while the dedup state only holds
-    candidate silver lines.  ``price + 0.0`` folds -0.0 into 0.0, as the
-    batch dedup's key normalization does.
-    """
-    kept = lines.select(*BUSINESS_COLUMNS).where(
-        not_missing("customer_id") & F.col("invoice").isNotNull() & (F.col("quantity") > 0)
-    )
-    kept = kept.withColumn("price", F.col("price") + F.lit(0.0))
-    return silver_columns(kept.dropDuplicates(list(BUSINESS_COLUMNS)))
-
-
 def ingest_bronze(spark: SparkSession, landing: str, bronze_path: str, checkpoint: str,
                   max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Append every landed line to bronze unchanged."""
@@ -162,6 +144,18 @@ def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
     return spark.read.parquet(silver_path).drop(changelog.EPOCH)
 
 
+def read_silver_stream(spark: SparkSession, silver_path: str, max_files: int | None = None) -> DataFrame:
+    """Stream the lines that :func:`clean_transactions` appends, oldest batch first.
+
+    Every line arrives once, already deduplicated across all batches, so the
+    gold streams reading it need no dedup of their own.
+    """
+    reader = spark.readStream.schema(SILVER_SCHEMA)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", int(max_files))
+    return reader.parquet(silver_path)
+
+
 def kpi_stream(silver: DataFrame, keys: Sequence[tuple[str, object]], names: Sequence[str]) -> DataFrame:
     """Streaming revenue, units and exact distinct orders and customers per group.
 
@@ -200,14 +194,14 @@ def kpi_stream(silver: DataFrame, keys: Sequence[tuple[str, object]], names: Seq
     )
 
 
-def business_performance(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
+def business_performance(spark: SparkSession, silver_path: str, table_path: str, checkpoint: str,
                          max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Keep the gold KPIs per invoice timestamp and country current.
+    """Keep the gold KPIs per invoice timestamp and country current, from the silver stream.
 
     A late line updates its group; each batch writes the changed groups to
     the changelog at ``table_path``.
     """
-    silver = clean_stream(read_landing(spark, landing, BRONZE_SCHEMA, max_files))
+    silver = read_silver_stream(spark, silver_path, max_files)
     grouped = kpi_stream(
         silver, [("InvoiceDate", "invoice_date"), ("Country", "country")],
         ("Revenue", "SalesVolume", "OrderCount", "CustomerCount"),
@@ -217,10 +211,10 @@ def business_performance(spark: SparkSession, landing: str, table_path: str, che
     return _start(out.writeStream.outputMode("update").foreachBatch(changelog.epoch_writer(table_path)), checkpoint, available_now)
 
 
-def sales_by_day_country(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
+def sales_by_day_country(spark: SparkSession, silver_path: str, table_path: str, checkpoint: str,
                          max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Keep daily per-country KPIs current; late lines update the day of their invoice."""
-    silver = clean_stream(read_landing(spark, landing, BRONZE_SCHEMA, max_files))
+    """Keep daily per-country KPIs current from the silver stream; late lines update the day of their invoice."""
+    silver = read_silver_stream(spark, silver_path, max_files)
     grouped = kpi_stream(
         silver, [("sales_date", utc_date("invoice_date")), ("country", "country")],
         ("revenue", "sales_volume", "order_count", "customer_count"),
@@ -229,10 +223,10 @@ def sales_by_day_country(spark: SparkSession, landing: str, table_path: str, che
     return _start(out.writeStream.outputMode("update").foreachBatch(changelog.epoch_writer(table_path)), checkpoint, available_now)
 
 
-def customer_totals(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
+def customer_totals(spark: SparkSession, silver_path: str, table_path: str, checkpoint: str,
                     max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Keep each customer's lines, spend and latest purchase current."""
-    silver = clean_stream(read_landing(spark, landing, BRONZE_SCHEMA, max_files))
+    """Keep each customer's lines, spend and latest purchase current, from the silver stream."""
+    silver = read_silver_stream(spark, silver_path, max_files)
     grouped = silver.groupBy("customer_id").agg(
         F.count("*").alias("frequency"),
         F.sum(line_amount()).alias("monetary"),
@@ -268,20 +262,16 @@ def late_lines_by_file(spark: SparkSession, landing: str, table_path: str, check
     return _start(grouped.writeStream.outputMode("update").foreachBatch(changelog.epoch_writer(table_path)), checkpoint, available_now)
 
 
-def hourly_sales_watermarked(spark: SparkSession, silver_landing: str, out_path: str, checkpoint: str,
+def hourly_sales_watermarked(spark: SparkSession, silver_path: str, out_path: str, checkpoint: str,
                              lateness: str = "2 days", max_files: int | None = None,
                              available_now: bool = True) -> StreamingQuery:
     """Hourly revenue per country by invoice time, final once the watermark passes the hour.
 
-    Reads a stream of silver lines (for example the output folder of
-    :func:`clean_transactions`).  The watermark trails the latest invoice
+    Reads the lines that :func:`clean_transactions` appends to ``silver_path``.  The watermark trails the latest invoice
     time seen by ``lateness``; a line arriving after its hour was finalized
     is dropped.  Each finalized hour is appended once.
     """
-    silver = spark.readStream.schema(SILVER_SCHEMA)
-    if max_files:
-        silver = silver.option("maxFilesPerTrigger", int(max_files))
-    lines = silver.parquet(silver_landing).where(F.col("invoice_date").isNotNull())
+    lines = read_silver_stream(spark, silver_path, max_files).where(F.col("invoice_date").isNotNull())
     hourly = (
         lines.withWatermark("invoice_date", lateness)
         .groupBy(F.window("invoice_date", "1 hour").alias("hour"), "country")
