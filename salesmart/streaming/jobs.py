@@ -5,11 +5,13 @@ in arrival order and keeps its progress in a checkpoint folder, so a
 stop and restart resumes after the last committed batch without loss or
 doubles:
 
-* appends go to Spark's Parquet file sink, whose commit log makes each batch
-  land exactly once (readers only see committed files);
-* aggregates run in update mode with their state in the state store and are
-  written per batch to an upsert changelog (:mod:`changelog`); exact distinct
-  counts come from per-pair dedups, so no state row holds a whole group.
+* bronze appends go to Spark's Parquet file sink, whose commit log makes each
+  batch land exactly once (readers only see committed files);
+* the silver stream's new lines and the aggregates' changed groups are
+  written per batch into ``epoch=<id>`` folders that a replayed batch
+  overwrites (:mod:`changelog`); aggregates run in update mode with their
+  state in the state store, and exact distinct counts come from per-pair
+  dedups, so no state row holds a whole group.
 
 The streams chain like the batch layers: landed lines feed the silver
 stream, and the gold streams (KPIs, RFM, hourly sales) read the lines the
