@@ -17,7 +17,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType
+from pyspark.sql.types import DoubleType, FloatType, IntegerType, StringType
 
 from salesmart.functions.columns import lenient_double, lenient_int, not_missing, strict_timestamp
 
@@ -78,14 +78,22 @@ def parse_timestamp(df: DataFrame, col: str = "invoice_date") -> DataFrame:
 
 
 def cast_columns(df: DataFrame, quantity: str = "quantity", price: str = "price") -> DataFrame:
-    """Quantity to int (through double, truncating toward zero) and price to double, leniently."""
-    is_text = isinstance(df.schema[quantity].dataType, StringType)
-    out = {quantity: lenient_int(quantity, is_text)}
-    if isinstance(df.schema[price].dataType, StringType):
+    """Quantity to int (through double, truncating toward zero) and price to double, leniently.
+
+    Columns that already have the target type are left as they are, so a
+    later ``quantity > 0`` stays a plain comparison that reaches the Parquet
+    scan as a pushed filter.
+    """
+    out = {}
+    q_type = df.schema[quantity].dataType
+    if not isinstance(q_type, IntegerType):
+        out[quantity] = lenient_int(quantity, isinstance(q_type, StringType))
+    p_type = df.schema[price].dataType
+    if isinstance(p_type, StringType):
         out[price] = lenient_double(price)
-    else:
+    elif not isinstance(p_type, DoubleType):
         out[price] = F.col(price).try_cast("double")
-    return df.withColumns(out)
+    return df.withColumns(out) if out else df
 
 
 def keep_positive(df: DataFrame, col: str = "quantity") -> DataFrame:

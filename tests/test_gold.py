@@ -140,3 +140,13 @@ def test_measure_builders_agree_with_rfm(silver):
     kpis = {(r.InvoiceDate, r.Country): r for r in gold.business_performance(silver).collect()}
     for k, r in kpis.items():
         assert totals[k].sales_volume == r.SalesVolume and counts[k].order_count == r.OrderCount
+
+
+def test_cleaning_filters_reach_the_parquet_scan(spark, scratch_dir):
+    from salesmart.sources.tables import write_parquet
+
+    write_parquet(bronze_frame(spark), f"{scratch_dir}/bronze")
+    silver = clean_transactions(spark.read.parquet(f"{scratch_dir}/bronze"))
+    plan = gold.customer_rfm(silver)._jdf.queryExecution().executedPlan().toString()
+    pushed = [line for line in plan.splitlines() if "PushedFilters" in line]
+    assert pushed and all("GreaterThan(quantity,0)" in line and "IsNotNull(invoice)" in line for line in pushed[:1])
