@@ -53,7 +53,7 @@ class Shingler:
             return np.zeros(0, np.uint64)
         if len(self.known) > MAX_CACHED_WORDS:
             self.known.clear()
-        for w in set(words) - self.known.keys():
+        for w in (w for w in set(words) if w not in self.known):
             self.known[w] = xxh3_64_intdigest(w)
         h = np.fromiter(map(self.known.__getitem__, words), np.uint64, len(words))
         size = min(WORDS, len(h))

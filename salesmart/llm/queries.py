@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import mixing, near_duplicates, packing, quality, sharding, toxicity
+from salesmart.llm import archives, html_text, mixing, near_duplicates, packing, quality, sharding, toxicity, vector_search
 from salesmart.llm.frames import held_out
 
 TOXIC_FROM = 0.3
@@ -52,3 +52,19 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near-copies and whether it is the one to keep."""
     return near_duplicates.group(table(spark, data_dir, "documents"))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every landed web page."""
+    return html_text.extract(table(spark, data_dir, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth embedding among all others."""
+    return vector_search.nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every landed web page and return the catalogue of records as read back from the archives."""
+    written = archives.write(table(spark, data_dir, "pages"), archives.shared_folder(spark, "archives"))
+    return archives.read(written).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
