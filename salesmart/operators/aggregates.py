@@ -140,7 +140,7 @@ def customer_rfm(silver: DataFrame, as_of: datetime | None = None, key: str = "c
         anchor = cutoff
     else:
         totals = customer_totals(silver, key)
-        anchor = totals.select(F.max("last_purchase")).scalar()
+        anchor = silver.select(F.max("invoice_date")).scalar()
     return totals.select(
         key,
         days_between(F.col("last_purchase"), anchor).alias("recency"),

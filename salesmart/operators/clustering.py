@@ -25,8 +25,6 @@ from pyspark.sql import functions as F
 from salesmart.functions.columns import DEFAULT_SEGMENT, SEGMENT_LABELS, segment_label
 
 SCALED_FEATURES = ("Recency_Scaled", "Frequency_Scaled", "Monetary_Scaled")
-# Largest number of stored centres that scoring inlines as literals.
-MAX_CENTRES = 1_000
 # Decimal places kept in the coordinates handed to k-means.
 FIT_DECIMALS = 9
 
@@ -107,11 +105,12 @@ def nearest_centre(
     id_col: str = "cluster_id",
     distance_col: str = "distance",
 ) -> DataFrame:
-    """Nearest of the given centres (ties to the smaller id) and the Euclidean distance to it."""
+    """Nearest of the given centres (ties to the smaller id) and the Euclidean distance to it.
+
+    The centres become part of the plan, so they should be a model's worth, not a table's.
+    """
     if not centres:
         raise ValueError("no centres to score against")
-    if len(centres) > MAX_CENTRES:
-        raise ValueError(f"{len(centres)} centres exceed the inline limit of {MAX_CENTRES}")
     ordered = sorted(centres, key=lambda c: c[0])
     dists = F.array(*squared_distances([c[1] for c in ordered], cols))
     ids = F.array(*[F.lit(int(c[0])) for c in ordered])
@@ -124,11 +123,11 @@ def nearest_centre(
     )
 
 
-def read_centres(centres: DataFrame, cols: Sequence[str] = ("recency_scaled", "frequency_scaled", "monetary_scaled")) -> list[tuple[int, list[float]]]:
-    """Collect stored centres (a small model table, size-checked) for scoring."""
-    rows = centres.select("cluster_id", *cols).limit(MAX_CENTRES + 1).collect()
-    if len(rows) > MAX_CENTRES:
-        raise ValueError(f"centre table holds more than {MAX_CENTRES} rows")
+def read_centres(centres: DataFrame, cols: Sequence[str] = ("recency_scaled", "frequency_scaled", "monetary_scaled"), most: int = 1_000) -> list[tuple[int, list[float]]]:
+    """Collect stored centres for scoring; a table of more than ``most`` rows is taken for a mistake and raises."""
+    rows = centres.select("cluster_id", *cols).limit(most + 1).collect()
+    if len(rows) > most:
+        raise ValueError(f"centre table holds more than {most} rows")
     return [(int(r[0]), [float(x) for x in r[1:]]) for r in rows]
 
 

@@ -23,7 +23,6 @@ from salesmart.sources.tables import (
     read_parquet,
     read_table,
     replace_table,
-    spread_small_input,
     write_parquet,
     write_sample,
 )
@@ -44,7 +43,7 @@ CSV_BRONZE_LAYOUT = (
 
 def ingest_bronze(spark: SparkSession, lines_path: str, bronze_path: str) -> DataFrame:
     """Parse a table of raw CSV export lines and land it as the bronze table."""
-    lines = spread_small_input(read_parquet(spark, lines_path))
+    lines = read_parquet(spark, lines_path)
     bronze = csv_lines.parse_invoice_lines(lines)
     write_parquet(bronze, bronze_path)
     return read_parquet(spark, bronze_path)

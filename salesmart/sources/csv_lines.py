@@ -28,15 +28,16 @@ from salesmart.functions.columns import (
 EXPORT_HEADER = ("Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price", "Customer ID", "Country")
 BRONZE_TEXT_COLUMNS = ("invoice", "stock_code", "description", "quantity", "invoice_date", "price", "customer_id", "country")
 
-# One field: a quoted field with doubled inner quotes, or a run of non-comma characters.
-# The line is split after a comma is put in front of it, so every field follows a comma
-# and no match is empty (an empty first field would otherwise be skipped).
-_FIELD = r'"(?:[^"]|"")*"|[^,]*'
-_SPLIT = r",(" + _FIELD + r")"
+# A quoted field up to its closing quote; possessive, so that a field of any length is matched without backtracking.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
+# One field: a quoted field with any text after its closing quote (or, when the quote is never closed, the rest of
+# the line), or a run of non-comma characters.  The line is split after a comma is put in front of it, so every field
+# follows a comma and no match is empty (an empty first field would otherwise be skipped).
+_SPLIT = r",(" + _QUOTED + r'(?:"[^,]*+|\z)|[^,]*+)'
 # A well-formed line of exactly eight fields: each field is quoted and closed, or does not
 # start with a quote (an opening quote without its closing quote makes the line malformed).
-_STRICT_FIELD = r'(?:"(?:[^"]|"")*"|(?:[^,"][^,]*)?)'
-_EIGHT_FIELDS = "^" + _STRICT_FIELD + ("," + _STRICT_FIELD) * 7 + "$"
+_STRICT_FIELD = "(?:" + _QUOTED + r'"[^,]*+|(?:[^,"][^,]*+)?+)'
+_EIGHT_FIELDS = "^" + _STRICT_FIELD + ("," + _STRICT_FIELD) * 7 + r"\z"
 
 
 def line_text(line: Column | str = "line") -> Column:
@@ -48,14 +49,17 @@ def line_text(line: Column | str = "line") -> Column:
 def split_fields(text: Column) -> Column:
     """Array of field values: quotes removed, doubled quotes undone, spaces kept.
 
-    An empty unquoted field is NULL and an empty quoted field is ``''``.
+    An empty unquoted field is NULL and an empty quoted field is ``''``.  Text
+    after a closing quote belongs to the field, and a quote that is never closed
+    takes in the rest of the line.
     """
     tokens = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_SPLIT), 1)
 
     def value(tok: Column) -> Column:
-        quoted = tok.startswith('"') & tok.endswith('"') & (F.length(tok) >= 2)
-        inner = F.regexp_replace(F.substring(tok, F.lit(2), F.length(tok) - 2), '""', '"')
-        return F.when(quoted, inner).when(tok == "", F.lit(None).cast("string")).otherwise(tok)
+        parts = "(?s)^" + _QUOTED.replace('"', '"(', 1) + ')"?(.*)'
+        inner = F.regexp_replace(F.regexp_extract(tok, parts, 1), '""', '"')
+        quoted = F.concat(inner, F.regexp_extract(tok, parts, 2))
+        return F.when(tok.startswith('"'), quoted).when(tok == "", F.lit(None).cast("string")).otherwise(tok)
 
     return F.transform(tokens, value)
 

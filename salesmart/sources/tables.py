@@ -35,19 +35,6 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Deal a scan with fewer splits than the session has cores round-robin over all cores.
-
-    Meant for per-line parsing, which is CPU-bound and has no aggregation to
-    spread the work later: a small landed file (one Parquet row group) would
-    otherwise be parsed by a single task.  A scan with at least that many
-    splits, as any large table has, is returned unchanged, so at scale this
-    adds no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read CSV files with a header line.
 
@@ -104,10 +91,30 @@ def _guard_self_overwrite(df: DataFrame, path: str) -> None:
             raise SelfOverwriteError(f"refusing to overwrite {path}: the plan reads {root}")
 
 
+def _replace(df: DataFrame, path: str, format: str = "parquet") -> None:
+    """Write ``df`` in place of what ``path`` holds, which stays as it was if ``df`` fails.
+
+    Spark empties the target before a job runs.  Over an existing table the
+    rows are therefore first written beside it, and only copied once they are
+    complete.  Delta tables do this by themselves.
+    """
+    spark = df.sparkSession
+    if format == "delta":
+        df.write.format(format).mode("overwrite").option("overwriteSchema", "true").save(path)
+    elif not _table_exists(spark, path):
+        df.write.format(format).save(path)
+    else:
+        staged = f"{path.rstrip('/')}.staged-{uuid.uuid4().hex[:12]}"
+        df.write.format(format).save(staged)
+        spark.read.load(staged, format=format).write.format(format).mode("overwrite").save(path)
+        made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staged)
+        made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made, True)
+
+
 def write_parquet(df: DataFrame, path: str) -> None:
     """Replace the Parquet table at ``path`` with the rows of ``df``."""
     _guard_self_overwrite(df, path)
-    df.write.mode("overwrite").parquet(path)
+    _replace(df, path)
 
 
 def overwrite_table(df: DataFrame, path: str, format: str = "parquet") -> None:
@@ -138,16 +145,13 @@ def overwrite_table(df: DataFrame, path: str, format: str = "parquet") -> None:
             ]
         )
     _guard_self_overwrite(df, path)
-    df.write.format(format).mode("overwrite").save(path)
+    _replace(df, path, format)
 
 
 def replace_table(df: DataFrame, path: str, format: str = "parquet") -> None:
     """Replace both the rows and the schema of a table."""
     _guard_self_overwrite(df, path)
-    writer = df.write.format(format).mode("overwrite")
-    if format == "delta":
-        writer = writer.option("overwriteSchema", "true")
-    writer.save(path)
+    _replace(df, path, format)
 
 
 def write_sample(df: DataFrame, path: str, n: int = 10, order_by: list[str] | None = None) -> None:

@@ -133,7 +133,7 @@ def clean_transactions(spark: SparkSession, landing: str, silver_path: str, chec
     """Maintain silver by appending each batch's new cleaned lines.
 
     Each batch's new lines go to their own ``epoch=<id>`` folder under
-    ``silver_path`` (overwritten if the batch is replayed), so the table is
+    ``silver_path`` (published once, also if the batch is replayed), so the table is
     the union of the folders; read it with :func:`read_silver`.
     """
     silver = silver_columns(first_seen_lines(read_landing(spark, landing, BRONZE_SCHEMA, max_files)))
@@ -180,7 +180,7 @@ def kpi_stream(silver: DataFrame, keys: Sequence[tuple[str, object]], names: Seq
     first_orders = keyed.dropDuplicates([*key_names, "invoice"]).select(
         *key_names, F.lit(1).alias("o"), F.lit(0).alias("c"), no_amount.alias("a"), no_units.alias("q")
     )
-    first_customers = keyed.dropDuplicates([*key_names, "customer_id"]).select(
+    first_customers = keyed.dropDuplicates([*key_names, "invoice", "customer_id"]).dropDuplicates([*key_names, "customer_id"]).select(
         *key_names, F.lit(0).alias("o"), F.lit(1).alias("c"), no_amount.alias("a"), no_units.alias("q")
     )
     lines = keyed.select(

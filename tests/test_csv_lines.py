@@ -54,7 +54,6 @@ def test_malformed_line_reasons(spark):
     got = {r.line_no: r.reason for r in csv_lines.malformed_lines(_lines(spark, texts)).collect()}
     assert got == {
         3: "field_count", 4: "field_count", 5: "bad_quantity", 6: "bad_price", 7: "bad_customer", 8: "bad_quantity",
-        11: "field_count",
     }
 
 
@@ -126,3 +125,17 @@ def test_parse_agrees_with_python_csv_reader(spark):
                 assert (g or "") == e, text
             checked += 1
         assert checked > 0.9 * len(raw)
+
+
+def test_long_unclosed_and_continued_quotes(spark):
+    # Made-up damaged lines.
+    texts = [
+        '1,A,"' + "x" * 100_000 + '",2,2021-01-01 10:00:00,2.5,10.0,UK',
+        '2,A,"OPEN, ""wide"",2,2021-01-01 10:00:00,2.5,10.0,UK',
+        '3,A,"DONE"x,2,2021-01-01 10:00:00,2.5,10.0,UK',
+    ]
+    fields = [r.fields for r in csv_lines.data_lines(_lines(spark, texts)).orderBy("line_no").collect()]
+    assert [len(f) for f in fields] == [8, 3, 8]
+    assert fields[0][2] == "x" * 100_000
+    assert fields[1][2] == 'OPEN, "wide",2,2021-01-01 10:00:00,2.5,10.0,UK'
+    assert fields[2][2:4] == ["DONEx", "2"]

@@ -138,3 +138,26 @@ def test_distinct_pairs_and_csv_round_trip(spark, scratch_dir):
     assert dict(typed.dtypes) == {"invoice": "int", "quantity": "int", "price": "double"}
     given = read_csv(spark, path, "invoice string, quantity int, price double")
     assert sorted(map(tuple, given.collect())) == sorted(map(tuple, silver.select("invoice", "quantity", "price").collect()))
+
+
+def test_failed_overwrite_keeps_the_table(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from salesmart.sources.tables import write_parquet
+
+    path = f"{scratch_dir}/kept"
+    write_parquet(spark.range(10), path)
+    broken = spark.range(5).select(F.when(F.col("id") == 3, F.raise_error(F.lit("broken row"))).otherwise(F.col("id")).cast("long").alias("id"))
+    for write in (write_parquet, overwrite_table, replace_table):
+        with pytest.raises(Exception, match="broken row"):
+            write(broken, path)
+        assert spark.read.parquet(path).count() == 10
+    write_parquet(spark.range(3), path)
+    assert spark.read.parquet(path).count() == 3
+
+
+def test_time_followed_by_a_line_break_is_null(spark):
+    from salesmart.functions.columns import strict_timestamp
+
+    df = spark.createDataFrame([("2021-01-01 10:00:00\n",), ("2021-01-01 10:00:00",)], "t string")
+    assert [r[0] is None for r in df.select(strict_timestamp("t")).collect()] == [True, False]
