@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import mixing, near_duplicates, packing, quality, toxicity
-from salesmart.llm.archives import shared_folder
 from salesmart.llm.queries import GOOD_FROM, TOXIC_FROM, table
+from salesmart.sources.tables import new_run_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the landed documents.  Each stage's result is stored, so a lost executor repeats little."""
     docs = table(spark, data_dir, "documents")
-    folder = shared_folder(spark, "corpus")
+    folder = new_run_dir(spark, "corpus")
     for k, (_, stage) in enumerate(STAGES):
         stage(spark, docs, data_dir).write.parquet(f"{folder}/{k}")
         docs = spark.read.parquet(f"{folder}/{k}")

@@ -12,6 +12,7 @@ import gzip
 import hashlib
 import io
 import json
+import re
 import struct
 import uuid
 import zipfile
@@ -19,9 +20,11 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.sources.tables import checkpointed
+
 RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
 ARCHIVE_BYTES = 64_000_000
 #: Payloads below this size are always stored, as a reference would save little.
@@ -104,6 +107,9 @@ def write(pages: DataFrame, folder: str) -> DataFrame:
     same = (F.col("digest") == F.col("_digest")) & (F.pmod(F.xxhash64("page_id"), F.lit(SALTS)) == F.col("_salt"))
     marked = rows.join(firsts, same, "left").select("page_id", "url", "payload", F.when(F.col("first") != F.col("page_id"), F.col("first")).alias("refers_to"))
 
+    # A path such as file:/folder names no host, which the archive writer wants spelled out.
+    folder = re.sub(r"^(\w+):/(?!/)", r"\1:///", folder)
+
     def archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
@@ -131,7 +137,7 @@ def write(pages: DataFrame, folder: str) -> DataFrame:
         if index:
             yield save()
 
-    return marked.mapInArrow(archive, "archive string").checkpoint()
+    return checkpointed(marked.mapInArrow(archive, "archive string"))
 
 
 def read(archives: DataFrame) -> DataFrame:
@@ -186,11 +192,3 @@ def read(archives: DataFrame) -> DataFrame:
     located = archives.select("archive").mapInArrow(locate, "archive string, at long, length long")
     spread = located.repartition("archive", F.floor(F.col("at") / 4_000_000)).sortWithinPartitions("archive", "at")
     return spread.mapInArrow(fetch, "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary")
-
-
-def shared_folder(spark: SparkSession, name: str) -> str:
-    """A new folder below the one that ``spark.checkpoint.dir`` names."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.sources.tables import checkpointed
+
 
 def _signature(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "root"))).first())
@@ -16,7 +18,7 @@ def connected(links: DataFrame) -> DataFrame:
     Rounds of two steps hang every node's larger and then its smaller
     neighbours under the least of them, until nothing moves.
     """
-    links = links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct().checkpoint()
+    links = checkpointed(links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct())
     before = _signature(links)
     while before[0]:
         both = links.union(links.select("root", "node")).toDF("at", "other")
@@ -24,7 +26,7 @@ def connected(links: DataFrame) -> DataFrame:
         large = both.where("other > at").join(least, "at").select(F.col("other").alias("node"), "root").distinct()
         under = large.groupBy("node").agg(F.min("root").alias("least"))
         moved = large.join(under, "node").where("root > least").select(F.col("root").alias("node"), F.col("least").alias("root"))
-        links = under.withColumnRenamed("least", "root").union(moved).distinct().checkpoint()
+        links = checkpointed(under.withColumnRenamed("least", "root").union(moved).distinct())
         after = _signature(links)
         if after == before:
             break

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.sources.tables import checkpointed
+
 WORD = r"[^\x20\x09-\x0D]+"
 RANK_BUCKETS = 1024
 
@@ -55,7 +57,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total_share: fl
     counted).  Empty and NULL texts have size 0.  Rows that repeat an id draw
     alike and count as documents of their own.
     """
-    sized = docs.select("doc_id", F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size")).checkpoint()
+    sized = checkpointed(docs.select("doc_id", F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size")))
     targets = source_targets(sized, weights, total_share, most_copies).select(F.col("source").alias("_source"), "source_size", "target")
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rest = F.col("target") - F.col("certain") * F.col("source_size")

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from salesmart.llm.components import connected
+from salesmart.sources.tables import checkpointed
 
 WORDS = 5
 BANDS, BAND_REGISTERS = 32, 6
@@ -248,17 +249,17 @@ def group(docs: DataFrame, percent: int = 85) -> DataFrame:
     id count as one document.  Rows without an id are kept and have no component.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows = texts.mapInArrow(_sketched, "doc_id long, n_shingles long, digest binary, registers binary").checkpoint()
-    sets = (
+    rows = checkpointed(texts.mapInArrow(_sketched, "doc_id long, n_shingles long, digest binary, registers binary"))
+    sets = checkpointed(
         rows.where("n_shingles > 0 and doc_id is not null").groupBy("digest")
-        .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers")).checkpoint()
+        .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers"))
     )
     buckets = sets.select("node", "registers").mapInArrow(_bucketed, "bucket long, node long")
     met = in_blocks(buckets, "bucket").select("meet", "side", "node").join(sets.select("node", "n_shingles", "registers"), "node")
     ties = connected(compared(met, ["node", "n_shingles", "registers"], tied(percent / 100 - MARGIN)))
     members = ties.select("node", F.col("root").alias("group")).union(ties.select("root", "root").distinct())
     full = texts.join(members, F.col("doc_id") == F.col("node")).select("group", "node", "text")
-    full = full.mapInArrow(_full_sets, "group long, node long, shingles binary").checkpoint()
+    full = checkpointed(full.mapInArrow(_full_sets, "group long, node long, shingles binary"))
     links = connected(compared(in_blocks(full, "group"), ["node", "shingles"], linked(percent)))
     # Every set's component, copied once per salt so that no set's copies have to meet in one task.
     found = sets.select("digest", "node").join(links, "node", "left").select(F.col("digest").alias("_digest"), F.coalesce("root", "node").alias("_root"))

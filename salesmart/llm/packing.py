@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.frames import numbered
+from salesmart.sources.tables import checkpointed
 
 CAPACITY = 4096
 END_OF_TEXT = 2
@@ -88,7 +89,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     piece doc_id, start, length, ids_crc32, doc_tokens, sequence_id and offset.
     Rows that repeat a document are packed each on its own.
     """
-    cut = pieces(docs, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).checkpoint()
+    cut = checkpointed(pieces(docs, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
     bucket = F.pmod(F.xxhash64("doc_id", "start"), F.lit(NUMBERING_BUCKETS))
     placed = numbered(cut, "length", bucket, [F.col("doc_id"), F.col("start")], "place")
     totals = cut.groupBy(F.col("length").alias("_length")).agg(F.count("*").alias("total"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm import archives, html_text, mixing, near_duplicates, packing, quality, sharding, toxicity, vector_search
 from salesmart.llm.frames import held_out
+from salesmart.sources.tables import new_run_dir
 
 TOXIC_FROM = 0.3
 GOOD_FROM = 0.7
@@ -66,5 +67,5 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every landed web page and return the catalogue of records as read back from the archives."""
-    written = archives.write(table(spark, data_dir, "pages"), archives.shared_folder(spark, "archives"))
+    written = archives.write(table(spark, data_dir, "pages"), new_run_dir(spark, "archives"))
     return archives.read(written).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.frames import numbered
+from salesmart.sources.tables import checkpointed
 
 NUMBERING_BUCKETS = 1024
 
@@ -49,9 +50,9 @@ def assign(docs: DataFrame, shards: int, key: str = "doc_id", text: str = "text"
     as empty.  Rows that repeat a key share its shard and get slots of their own.
     """
     raw = F.coalesce(F.col(text), F.lit("")).cast("binary")
-    placed = docs.select(
+    placed = checkpointed(docs.select(
         F.col(key).alias("doc_id"), (F.octet_length(raw) + 8).cast("long").alias("size"), F.crc32(raw).alias("text_crc32"),
         shard_of(F.col(key), shards).alias("shard"), shard_of(F.col(key), shards + 1).alias("grown_shard"),
-    ).checkpoint()
+    ))
     bucket = F.pmod(F.xxhash64("doc_id", F.lit("slot")), F.lit(NUMBERING_BUCKETS))
     return numbered(placed, "shard", bucket, [F.col("doc_id"), F.col("text_crc32")], "slot")

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.frames import labelled_sample
+from salesmart.sources.tables import checkpointed
 
 ORDER = 5
 DISCOUNT = 0.75
@@ -253,11 +254,10 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 1_000_000, max_c
     """
     sample = labelled_sample(labels, "toxic", max_labelled).withColumn("half", F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2)))
     texts = docs.select("doc_id", "text").where(F.col("text").isNotNull())
-    grams = (
+    grams = checkpointed(
         texts.join(F.broadcast(sample), "doc_id", "left").select("text", "label", "half")
         .mapInArrow(count_spellings, "gram string, t0 long, o0 long, t1 long, o1 long")
         .groupBy("gram").agg(*(F.sum(c).alias(c) for c in ("t0", "o0", "t1", "o1")))
-        .checkpoint()
     )
     by_gram, by_context = _ratios(grams)
     (tags, grams_of), (context_tags, contexts_of) = _table(by_gram, False), _table(by_context, True)

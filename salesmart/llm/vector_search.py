@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.sources.tables import checkpointed
+
 LIST_ROWS = 250
 MAX_LISTS = 4096
 NEIGHBOURS = 24
@@ -130,7 +132,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, max_sample: int =
     def lists_of(x: pd.Series) -> pd.Series:
         return pd.Series([v.astype(np.int32) for v in index.lists_of(np.stack(x))], dtype=object) if len(x) else pd.Series([], dtype=object)
 
-    posted = usable.withColumn("list", F.explode(lists_of("vector"))).checkpoint()
+    posted = checkpointed(usable.withColumn("list", F.explode(lists_of("vector"))))
     for row in posted.groupBy("list").agg(F.count("*").alias("n")).collect():  # one row for each of at most MAX_LISTS lists
         index.sizes[row["list"]] = row["n"]
 
@@ -138,7 +140,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, max_sample: int =
     def searched(x: pd.Series) -> pd.Series:
         return pd.Series([np.array(index.search(np.asarray(v), 4 * k), np.int32) for v in x], dtype=object)
 
-    asked = usable.where(is_query).withColumn("list", F.explode(searched("vector"))).checkpoint()
+    asked = checkpointed(usable.where(is_query).withColumn("list", F.explode(searched("vector"))))
     asked_sizes = np.zeros_like(index.sizes)
     for row in asked.groupBy("list").agg(F.count("*").alias("n")).collect():
         asked_sizes[row["list"]] = row["n"]
