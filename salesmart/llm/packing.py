@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +26,7 @@ from salesmart.sources.tables import checkpointed
 
 CAPACITY = 4096
 END_OF_TEXT = 2
-MAX_CACHED_WORDS = 400_000
+MAX_CACHED_WORDS = 800_000
 NUMBERING_BUCKETS = 1024
 _CLASSES = CAPACITY.bit_length()
 
@@ -34,15 +35,29 @@ class WordTokenizer:
     """Token ids of whole texts, remembering each word's ids.
 
     The vocabulary splits at white space and drops it, so a text's ids are
-    those of its words in turn.
+    those of its words in turn.  New words are encoded together in one call,
+    with a NUL after each, whose id tells where the next word begins.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.known = Tokenizer.from_str(definition), {}
+        self.mark = self._encoded("\0")[0]
+
+    def _encoded(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, words: list[str]) -> None:
+        ids = self._encoded(" \0 ".join(words) + " \0")
+        raw, start = ids.tobytes(), 0
+        for word, end in zip(words, (np.flatnonzero(ids == self.mark) * ids.itemsize).tolist(), strict=True):
+            self.known[word] = raw[start:end]
+            start = end + ids.itemsize
 
     def ids(self, text: str | None) -> np.ndarray:
+        if text and "\0" in text:
+            return self._encoded(text)
         words = (text or "").replace("\n", " ").split(" ")
         distinct = set(words)
         new = [w for w in distinct if w not in self.known]
@@ -50,11 +65,16 @@ class WordTokenizer:
             if len(self.known) > MAX_CACHED_WORDS:
                 self.known.clear()
                 new = list(distinct)
-            for word, encoded in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(encoded.ids, "<u4").tobytes()
+            self._learn(new)
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of a Python worker, whose known words serve all tasks that run there."""
+    return WordTokenizer(definition)
+
+
 def cuts(length: int) -> list[int]:
     """Piece lengths of a document: as many whole sequences as fit, then falling powers of two."""
     rest = length % CAPACITY
@@ -66,7 +86,7 @@ def pieces(docs: DataFrame, tokenizer: str) -> DataFrame:
     definition = Path(tokenizer).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(definition)
+        words = word_tokenizer(definition)
         for batch in batches:
             out: list[list] = [[] for _ in range(5)]
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):

@@ -6,9 +6,11 @@ All texts, pages and labels are made up for the tests.
 from __future__ import annotations
 
 import io
+import os
 import random
 import struct
 import zipfile
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -79,6 +81,14 @@ def test_every_token_is_packed_once(spark, odd_docs):
     assert packing.pack(odd_docs.limit(0)).count() == 0
 
 
+def test_word_ids_join_to_those_of_the_whole_text():
+    definition = (Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json").read_text(encoding="utf-8")
+    words = packing.WordTokenizer(definition)
+    texts = [_prose(4), "", "  two  spaces\n\tand\u00a0others ", "It's 2024: \u00c9t\u00e9, e\u0301t\u00e9... %%%.", "a\0b \0 c", "<|endoftext|> x<|endoftext|>y", None, _prose(4)]
+    for text in texts:
+        assert words.ids(text).tolist() == words.tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
 def test_new_shards_take_rows_only_into_themselves(spark, odd_docs):
     keys = np.random.default_rng(1).integers(0, 2**63, 20_000).astype(np.uint64)
     before, after = sharding.jump(keys, 24), sharding.jump(keys, 25)
