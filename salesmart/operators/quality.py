@@ -3,7 +3,8 @@
 A report row is ``(table_name, metric, column_name, value)``.  Each table is
 audited with one grouped scan: rows are grouped on all columns (NULL equal to
 NULL) to get each distinct row's multiplicity ``n``, and every metric is a
-weighted sum over those groups.  A check whose column is absent reports NULL
+weighted sum over those groups.  Checks that do not look for repeats count the
+rows as they are, each once, so only their partial sums are shuffled.  A check whose column is absent reports NULL
 ("not checked") rather than 0.
 """
 
@@ -23,6 +24,10 @@ def _multiplicities(df: DataFrame) -> DataFrame:
     return df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count("*").alias("__n"))
 
 
+def _single_rows(df: DataFrame) -> DataFrame:
+    return df.withColumn("__n", F.lit(1))
+
+
 def _weighted(cond: Column) -> Column:
     return F.coalesce(F.sum(F.when(cond, F.col("__n"))), F.lit(0)).cast("bigint")
 
@@ -83,7 +88,7 @@ def null_metrics(df: DataFrame, table: str) -> list[tuple]:
 
 
 def row_count(df: DataFrame, table_name: str = "table") -> DataFrame:
-    return _report(_multiplicities(df), [row_count_metric(table_name)])
+    return _report(_single_rows(df), [row_count_metric(table_name)])
 
 
 def duplicate_groups(df: DataFrame, table_name: str = "table") -> DataFrame:
@@ -95,19 +100,19 @@ def duplicate_excess(df: DataFrame, table_name: str = "table") -> DataFrame:
 
 
 def null_key_count(df: DataFrame, col: str = "customer_id", table_name: str = "table") -> DataFrame:
-    return _report(_multiplicities(df), [null_key_metric(df, table_name, col)])
+    return _report(_single_rows(df), [null_key_metric(df, table_name, col)])
 
 
 def null_profile(df: DataFrame, table_name: str = "table") -> DataFrame:
-    return _report(_multiplicities(df), null_metrics(df, table_name))
+    return _report(_single_rows(df), null_metrics(df, table_name))
 
 
 def negative_count(df: DataFrame, col: str = "quantity", table_name: str = "table") -> DataFrame:
-    return _report(_multiplicities(df), [negative_metric(df, table_name, col)])
+    return _report(_single_rows(df), [negative_metric(df, table_name, col)])
 
 
 def non_positive_count(df: DataFrame, col: str = "AOV", table_name: str = "table") -> DataFrame:
-    return _report(_multiplicities(df), [non_positive_metric(df, table_name, col)])
+    return _report(_single_rows(df), [non_positive_metric(df, table_name, col)])
 
 
 def audit_silver(silver: DataFrame, table_name: str = "silver") -> DataFrame:

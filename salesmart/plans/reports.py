@@ -55,6 +55,7 @@ from salesmart.sources.tables import (
 
 DEFAULT_AS_OF = datetime(2024, 6, 30, 23, 59, 59)
 QUANTILE_PROBABILITIES = (0.05, 0.25, 0.5, 0.75, 0.95)
+SAMPLE_STEPS = 1_000_000
 
 
 def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,15 +192,16 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_silver_lines(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Publish a repeatable Bernoulli sample of silver lines.
 
-    Rows are sorted within their partitions before sampling, so the same
-    input and layout give the same sample whatever order the shuffle
-    delivered them in.
+    A line is kept when a seeded hash of its landed business columns falls
+    under the fraction, so the same lines give the same sample in any layout.
+    Copies of a line share its hash, so the choice is made before they are
+    removed and only the sample is shuffled.
     """
     run = new_run_dir(spark, "sample_silver_lines")
-    lines = silver(spark, data_dir)
-    ordered = lines.sortWithinPartitions(*BUSINESS_COLUMNS)
+    lines = bronze(spark, data_dir)
+    draw = F.pmod(F.xxhash64(F.lit(seed), *BUSINESS_COLUMNS), F.lit(SAMPLE_STEPS))
     path = f"{run}/silver_sample"
-    write_parquet(ordered.sample(withReplacement=False, fraction=fraction, seed=seed), path)
+    write_parquet(clean_lines(lines.where(draw < round(fraction * SAMPLE_STEPS))), path)
     return read_parquet(spark, path)
 
 

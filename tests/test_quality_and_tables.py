@@ -125,6 +125,16 @@ def test_null_profile_counts_every_column(spark):
     assert got == {"a": 1, "b": 1, "c": 1}
 
 
+def test_simple_counts_do_not_shuffle_rows(spark):
+    df = spark.createDataFrame([(1.0, -1, 0.0), (None, 2, 3.0), (None, 2, 3.0)], "customer_id double, quantity int, AOV double")
+    checks = {quality.row_count: [3], quality.null_key_count: [2], quality.negative_count: [1], quality.non_positive_count: [1], quality.null_profile: [2, 0, 0]}
+    for check, values in checks.items():
+        report = check(df)
+        assert [r.value for r in report.collect()] == values
+        assert "hashpartitioning" not in report._jdf.queryExecution().executedPlan().toString()
+        assert all(r.value == 0 for r in check(df.limit(0)).collect())
+
+
 def test_distinct_pairs_and_csv_round_trip(spark, scratch_dir):
     from salesmart.operators.aggregates import distinct_values
     from salesmart.sources.tables import read_csv
