@@ -2,14 +2,15 @@
 
 Insults are rare and get respelled and extended, so whole-word lists miss most
 of them.  Both models therefore spell words: they predict each letter from the
-four before it.  Their five-letter counts are per class; below that, both back
-off to the same continuation counts, taken over every document, so a spelling
-that either class has hardly seen counts equally for both.
+ORDER - 1 before it.  Their counts of ORDER letters are per class; below that,
+both back off to the same continuation counts, taken over every document, so a
+spelling that either class has hardly seen counts equally for both.
 
 A word's evidence is the difference of its two log-likelihoods divided by its
-length.  A document's score is a logistic function of how strong its words'
-evidence is, on average and at its strongest, fitted on documents whose words
-were scored by models that had not counted them.
+length, taken at the beginning of the word where it is largest, as an insult
+stays one under any ending.  A document's score is a logistic function of how
+strong its words' evidence is, on average and at its strongest, fitted on
+documents whose words were scored by models that had not counted them.
 """
 
 from __future__ import annotations
@@ -27,7 +28,9 @@ from pyspark.sql import functions as F
 from salesmart.llm.frames import labelled_sample
 from salesmart.sources.tables import checkpointed
 
-ORDER = 5
+ORDER = 8
+#: The shortest beginning of a longer word that may speak for it.
+LEAST_LETTERS = 5
 DISCOUNT = 0.75
 LETTERS = 500
 START, END = "\x02", "\x03"
@@ -88,8 +91,14 @@ class Evidence:
         g, c = _slot(gram), _slot(context)
         value = np.where(self.context_tags[c] == _tag(context), self.contexts[c], 0.0)
         value = np.where(self.gram_tags[g] == _tag(gram), self.grams[g], value)
-        sums = np.add.reduceat(value, np.cumsum(n) - n) / n
-        self.known.update(zip(words, sums.tolist(), strict=True))
+        starts = np.cumsum(n) - n
+        letters = np.arange(len(value)) - np.repeat(starts, n) + 1
+        total = np.cumsum(value)
+        means = (total - np.repeat(total[starts] - value[starts], n)) / letters
+        may_speak = (letters >= LEAST_LETTERS) | (letters == np.repeat(n, n))
+        # Rounded, as the running total depends on which words are learned together.
+        best = np.maximum.reduceat(np.where(may_speak, means, -np.inf), starts).round(9)
+        self.known.update(zip(words, best.tolist(), strict=True))
 
     def features(self, texts: pd.Series) -> np.ndarray:
         """A row of FEATURES numbers for each text; zeros for a text without words."""

@@ -127,6 +127,17 @@ def test_scores_tell_held_out_documents_apart(spark):
     assert toxicity.fit(docs, labels.limit(0)).score is not None
 
 
+def test_a_word_is_judged_by_its_most_telling_beginning():
+    joined, at, _ = toxicity.spelled(["grobbl"])
+    gram, _ = toxicity.hashes(joined, at[:6])
+    size = 1 << toxicity.SLOT_BITS
+    values, tags = np.zeros(size, np.float32), np.zeros(size, np.int64)
+    values[toxicity._slot(gram)], tags[toxicity._slot(gram)] = 1.5, toxicity._tag(gram)
+    evidence = toxicity.Evidence(values, tags, np.zeros(size, np.float32), np.zeros(size, np.int64))
+    evidence.learn(["grobbl" + "ishness" * 3, "river", "a", "grob"])
+    assert [evidence.known[w] for w in ("grobbl" + "ishness" * 3, "river", "a", "grob")] == [1.5, 0, 0, 1.2]
+
+
 def test_host_consensus_finds_the_article(spark):
     page = '<html><body><nav><a href="/">Home</a></nav><div class="ad">Buy</div><div class="text p{}"><h1>Head</h1><p>A &amp; b\n c<p>{}</div><div class="comments"><p>Nice</div><footer>End</footer>'
     rows = [(i, "http://x.example/a", page.format(i, "word " * 50)) for i in range(5)]
