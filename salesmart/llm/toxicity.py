@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from salesmart.llm.frames import labelled_sample
 from salesmart.sources.tables import checkpointed
 
-ORDER = 8
+ORDER = 6
 #: The shortest beginning of a longer word that may speak for it.
 LEAST_LETTERS = 5
 DISCOUNT = 0.75
@@ -186,14 +186,13 @@ def count_spellings(batches):
 
 def shared_backoff(grams: DataFrame) -> DataFrame:
     """(suffix, backoff): the probability of a letter after ORDER - 2 others by interpolated continuation counts."""
+    counts, longer = {}, grams.select(F.col("gram").alias("suffix"))
+    for n in range(ORDER - 1, 0, -1):  # each suffix is one letter longer on the left in as many ways as it has lefts
+        longer = counts[n] = longer.groupBy(F.substring("suffix", 2, n).alias("suffix")).agg(F.count("*").alias("lefts"))
     level = None
     for n in range(1, ORDER):
-        longer = grams.select(F.substring("gram", ORDER - n, n + 1).alias("longer")).distinct()
         same_context = Window.partitionBy(F.substring("suffix", 1, n - 1))
-        counted = (
-            longer.groupBy(F.substring("longer", 2, n).alias("suffix")).agg(F.count("*").alias("lefts"))
-            .withColumns({"total": F.sum("lefts").over(same_context), "kinds": F.count("*").over(same_context)})
-        )
+        counted = counts[n].withColumns({"total": F.sum("lefts").over(same_context), "kinds": F.count("*").over(same_context)})
         if level is None:
             counted = counted.withColumn("lower", F.lit(1.0 / LETTERS))
         else:
@@ -206,6 +205,7 @@ def shared_backoff(grams: DataFrame) -> DataFrame:
 
 def _ratios(grams: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Log-likelihood ratios by n-gram and by context, for the models of each half of the sample and of both."""
+    backoff = shared_backoff(grams)  # before the grams that only unlabelled documents have are left out
     for c in "to":
         grams = grams.withColumn(f"{c}2", F.col(f"{c}0") + F.col(f"{c}1"))
     kinds = [f"{c}{k}" for k in range(3) for c in "to"]
@@ -222,7 +222,7 @@ def _ratios(grams: DataFrame) -> tuple[DataFrame, DataFrame]:
         own = F.when(F.col(f"{c}_sum") > 0, F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / F.col(f"{c}_sum")).otherwise(0.0)
         return own + left(c) * F.col("backoff")
 
-    full = grams.join(contexts, "context").withColumn("suffix", F.substring("gram", 2, ORDER - 1)).join(shared_backoff(grams), "suffix")
+    full = grams.join(contexts, "context").withColumn("suffix", F.substring("gram", 2, ORDER - 1)).join(backoff, "suffix")
     return (
         full.select("gram", (F.col("t2") + F.col("o2")).alias("n"), *(F.log(likelihood(f"t{k}") / likelihood(f"o{k}")).alias(_PARTS[k]) for k in range(3))),
         contexts.select(
