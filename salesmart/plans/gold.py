@@ -116,6 +116,28 @@ def segment_customers_ranked(features: DataFrame, k: int = 4, seed: int = 42, pa
     return km.ranked_labels(assigned).select(*SEGMENT_COLUMNS)
 
 
+def ranked_segments(silver: DataFrame) -> DataFrame:
+    """(CustomerID, Customer_Segment) of a fit on the customers that have all three RFM values; no rows if none has."""
+    rfm = checkpointed(customer_rfm(silver).dropna(subset=["recency", "frequency", "monetary"]))
+    if rfm.isEmpty():
+        return rfm.select(F.col("customer_id").alias("CustomerID"), F.lit(None).cast("string").alias("Customer_Segment"))
+    return segment_customers_ranked(feat.customer_features(rfm)).select("CustomerID", "Customer_Segment")
+
+
+def segment_migration(earlier: DataFrame, current: DataFrame) -> DataFrame:
+    """Each current customer's segment in a fit on ``earlier`` silver lines and in one on ``current`` ones.
+
+    Both fits have their own reference date and scaling.  A segment is NULL
+    where the customer took no part in that fit, which is not a change.
+    """
+    previous = ranked_segments(earlier).withColumnRenamed("Customer_Segment", "Previous_Segment")
+    now = ranked_segments(current).withColumnRenamed("Customer_Segment", "Current_Segment")
+    customers = _silver(current).select(F.col("customer_id").alias("CustomerID")).distinct()
+    return customers.join(previous, "CustomerID", "left").join(now, "CustomerID", "left").withColumn(
+        "Changed", F.coalesce(F.col("Previous_Segment") != F.col("Current_Segment"), F.lit(False))
+    )
+
+
 def segment_centres(features: DataFrame, k: int = 4, seed: int = 42, partitions: int | None = None,
                     materialize: bool = True) -> DataFrame:
     """Fitted centres with their sizes, in the stored-centre layout."""

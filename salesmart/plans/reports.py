@@ -141,6 +141,13 @@ def segment_customers_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.publish_segments(spark, customers, f"{run}/segments_ranked", ranked=True)
 
 
+def segment_migration(spark: SparkSession, data_dir: str, previous_refresh: str = "2024-06-30 23:59:59 UTC") -> DataFrame:
+    """Which customers changed segment since an earlier refresh, to follow churn between refreshes."""
+    landed = bronze(spark, data_dir)
+    earlier = landed.where(F.col("loaded_at") <= F.lit(previous_refresh).cast("timestamp"))
+    return gold.segment_migration(clean_lines(earlier), clean_lines(landed))
+
+
 def segment_centres_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store the segment centres; returns them with their sizes."""
     run, customers = _published_customers(spark, data_dir, "segment_centres_fit")

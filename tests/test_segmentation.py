@@ -97,6 +97,25 @@ def test_ranked_labels_put_the_best_segment_first(spark, features):
     assert scores["VIP"] == max(scores.values())
 
 
+def test_migration_compares_two_refreshes(spark):
+    def lines(spend):
+        rows = [("1", "A", "x", 1, day, price, customer, "Spain") for customer, (day, price) in spend.items()]
+        columns = "invoice string, stock_code string, description string, quantity int, day string, price double, customer_id double, country string"
+        return spark.createDataFrame(rows, columns).withColumn("invoice_date", F.to_timestamp("day")).drop("day")
+
+    # Ten customers at each of four levels of spend; the top and the bottom level change places.
+    day, levels = "2024-01-09", [1000.0, 600.0, 300.0, 10.0]
+    before = {float(i): (day, levels[i // 10] + i % 10) for i in range(40)} | {98.0: (None, 5.0)}
+    after = {float(i): (day, levels[[3, 1, 2, 0][i // 10]] + i % 10) for i in range(40)} | {98.0: (None, 5.0), 99.0: (day, 1005.0)}
+    earlier, current = lines(before), lines(after)
+    got = {r.CustomerID: tuple(r)[1:] for r in gold.segment_migration(earlier, current).collect()}
+    kept = [("Loyal", "Loyal", False), ("Potential", "Potential", False)]
+    expected = [("VIP", "At Risk", True), *kept, ("At Risk", "VIP", True)]
+    assert got == {float(i): expected[i // 10] for i in range(40)} | {98.0: (None, None, False), 99.0: (None, "VIP", False)}
+    first = gold.segment_migration(earlier.limit(0), current).collect()
+    assert len(first) == 42 and all(r.Previous_Segment is None and not r.Changed for r in first)
+
+
 def test_centres_lie_at_their_members_mean(spark, features):
     centres = gold.segment_centres(features).collect()
     assert sum(r["size"] for r in centres) == features.count()
