@@ -22,6 +22,8 @@ from salesmart.sources.tables import checkpointed
 LIST_ROWS = 250
 MAX_LISTS = 4096
 NEIGHBOURS = 24
+#: One entry point to the graph for so many lists.
+LISTS_PER_ENTRY = 8
 #: A vector also joins lists up to this many times as far as its nearest, and a query searches them.
 BORDER_RATIO, SEARCH_RATIO = 1.08, 1.35
 MAX_COPIES = 6
@@ -37,12 +39,51 @@ def distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return out
 
 
+def connected_graph(d: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each point's neighbours in a connected graph, and entry points to it, from all distances ``d``.
+
+    A point is joined to its nearest and to those it is among the nearest of.
+    Where that leaves parts without a link, as tight clusters do, the closest
+    points of two parts are joined too.  Every part has an entry point; the
+    others are each as far as possible from those before, so that small remote
+    groups have one as well.
+    """
+    n = len(d)
+    tied = np.zeros((n, n), bool)
+    np.put_along_axis(tied, np.argsort(d, 1, kind="stable")[:, : NEIGHBOURS + 1], True, 1)
+    tied |= tied.T
+    part = np.full(n, -1)
+    for first in range(n):
+        new = np.array([first] if part[first] < 0 else [], np.int64)
+        while len(new):
+            part[new] = first
+            new = np.flatnonzero(tied[new].any(0) & (part < 0))
+    entries = np.unique(part).tolist()
+
+    joined = part == 0
+    gap, via = d[joined].min(0), np.flatnonzero(joined)[d[joined].argmin(0)]
+    while not joined.all():
+        at = np.where(joined, np.inf, gap).argmin()
+        tied[at, via[at]] = tied[via[at], at] = True
+        new = np.flatnonzero(part == part[at])
+        joined[new] = True
+        closer = d[new].min(0) < gap
+        gap, via = np.where(closer, d[new].min(0), gap), np.where(closer, new[d[new].argmin(0)], via)
+
+    gap = d[entries].min(0)
+    while len(entries) < max(16, n // LISTS_PER_ENTRY) and gap.max() > 0:
+        entries.append(int(gap.argmax()))
+        gap = np.minimum(gap, d[entries[-1]])
+    return [np.flatnonzero(row) for row in tied], np.array(entries)
+
+
 @dataclass
 class Centroids:
-    """List centres, the graph that joins each to its nearest, and entry points to it."""
+    """List centres, the connected graph that joins each to its nearest, and entry points to it."""
 
     centres: np.ndarray
-    graph: np.ndarray
+    graph: list[np.ndarray]
+    entries: np.ndarray
     sizes: np.ndarray
 
     @classmethod
@@ -61,9 +102,7 @@ class Centroids:
             centres = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centres)
             spread = np.mean(((sample - centres[near]) ** 2).sum(1))
             penalty = 0.1 * spread * np.clip(sizes / max(1.0, len(sample) / len(centres)) - 1, -1, 3)
-        k = min(NEIGHBOURS, len(centres) - 1)
-        graph = np.array([np.argsort(row, kind="stable")[1 : k + 1] for row in distances(centres, centres)], np.int64).reshape(len(centres), k)
-        return cls(centres, graph, np.zeros(len(centres), np.int64))
+        return cls(centres, *connected_graph(distances(centres, centres)), np.zeros(len(centres), np.int64))
 
     def lists_of(self, x: np.ndarray) -> list[np.ndarray]:
         """The lists each vector is kept in: the nearest, and others that are almost as near."""
@@ -74,10 +113,8 @@ class Centroids:
 
     def search(self, query: np.ndarray, least_rows: int) -> list[int]:
         """Lists to search: those within SEARCH_RATIO of the nearest, and more until they hold ``least_rows``."""
-        n = len(self.centres)
-        starts = range(0, n, max(1, n // 16))
-        seen = set(starts)
-        frontier = [(float(np.linalg.norm(self.centres[s] - query)), s) for s in starts]
+        seen = set(self.entries.tolist())
+        frontier = list(zip(np.linalg.norm(self.centres[self.entries] - query, axis=1).tolist(), self.entries.tolist(), strict=True))
         heapq.heapify(frontier)
         found: list[tuple[float, int]] = []
         rows, nearest = 0, np.inf
@@ -94,10 +131,6 @@ class Centroids:
             if new:
                 for v, dv in zip(new, np.linalg.norm(self.centres[new] - query, axis=1).tolist(), strict=True):
                     heapq.heappush(frontier, (dv, v))
-            if not frontier and rows < least_rows:
-                rest = [v for v in range(n) if v not in seen]
-                seen.update(rest)
-                frontier = sorted((float(np.linalg.norm(self.centres[v] - query)), v) for v in rest)
         return [at for d, at in found if d <= SEARCH_RATIO * nearest or rows < 2 * least_rows]
 
 

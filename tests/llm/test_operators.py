@@ -183,3 +183,15 @@ def test_neighbours_reach_recall_of_brute_force(spark):
         hits += len(set(found) & set(np.argsort(d, kind="stable")[:10].tolist()))
     assert hits >= 0.9 * 150
     assert [r.vec_id for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == 0] == list(range(100, 110))
+
+
+def test_every_cluster_is_reached_with_hundreds_of_lists(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "LIST_ROWS", 40)
+    r = np.random.default_rng(5)
+    x = np.repeat(r.normal(size=(20, 16)) * 100, 1200, 0) + r.normal(size=(24_000, 16))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found: dict[int, set[int]] = {}
+    for row in vector_search.nearest(rows, F.col("vec_id") % 100 == 0).collect():
+        found.setdefault(row.query_id, set()).add(row.vec_id)
+    hits = [len(found[q] & set(np.argsort(((x - x[q]) ** 2).sum(1))[1:11].tolist())) for q in range(0, 24_000, 100)]
+    assert np.mean(hits) >= 9 and min(hits) > 0
