@@ -3,8 +3,8 @@
 Vectors are kept in lists around centroids.  A vector near a border is copied
 into every list that is almost as near as its nearest.  A query finds its
 nearest centroids by walking a graph of them that fits in memory, and searches
-only lists whose centroids are not much farther than the first.  Long lists are
-cut into parts that different tasks search, so none has to fit into one.
+the nearest lists that hold enough vectors and those not much farther.  Long
+lists are cut into parts that different tasks search, so none has to fit into one.
 """
 
 from __future__ import annotations
@@ -84,7 +84,9 @@ class Centroids:
     centres: np.ndarray
     graph: list[np.ndarray]
     entries: np.ndarray
+    #: Rows of each list, and the vectors among them that have it as their nearest.
     sizes: np.ndarray
+    own: np.ndarray
 
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int, rounds: int = 12) -> Centroids:
@@ -102,7 +104,7 @@ class Centroids:
             centres = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centres)
             spread = np.mean(((sample - centres[near]) ** 2).sum(1))
             penalty = 0.1 * spread * np.clip(sizes / max(1.0, len(sample) / len(centres)) - 1, -1, 3)
-        return cls(centres, *connected_graph(distances(centres, centres)), np.zeros(len(centres), np.int64))
+        return cls(centres, *connected_graph(distances(centres, centres)), *np.zeros((2, len(centres)), np.int64))
 
     def lists_of(self, x: np.ndarray) -> list[np.ndarray]:
         """The lists each vector is kept in: the nearest, and others that are almost as near."""
@@ -111,27 +113,33 @@ class Centroids:
         near = np.take_along_axis(d, order, 1)
         return [o[: max(1, int((n <= BORDER_RATIO * n[0]).sum()))] for o, n in zip(order, near, strict=True)]
 
-    def search(self, query: np.ndarray, least_rows: int) -> list[int]:
-        """Lists to search: those within SEARCH_RATIO of the nearest, and more until they hold ``least_rows``."""
+    def search(self, query: np.ndarray, least: int) -> list[int]:
+        """The nearest lists that together hold ``least`` vectors, and all within SEARCH_RATIO of the last of them.
+
+        Only a vector's nearest list counts it, so copies of one near a border do not stand for several.
+        """
         seen = set(self.entries.tolist())
         frontier = list(zip(np.linalg.norm(self.centres[self.entries] - query, axis=1).tolist(), self.entries.tolist(), strict=True))
         heapq.heapify(frontier)
         found: list[tuple[float, int]] = []
-        rows, nearest = 0, np.inf
+        needed: list[tuple[float, int]] = []  # the nearest lists found that hold enough, farthest first
+        held = 0
         while frontier:
             d, at = heapq.heappop(frontier)
             # The walk goes on while the graph still offers lists within the ratio.
-            if d > SEARCH_RATIO * nearest and rows >= least_rows:
+            if held >= least and d > SEARCH_RATIO * -needed[0][0]:
                 break
-            nearest = min(nearest, d)
             found.append((d, at))
-            rows += int(self.sizes[at])
+            heapq.heappush(needed, (-d, at))
+            held += int(self.own[at])
+            while held - self.own[needed[0][1]] >= least:
+                held -= int(self.own[heapq.heappop(needed)[1]])
             new = [int(v) for v in self.graph[at] if v not in seen]
             seen.update(new)
             if new:
                 for v, dv in zip(new, np.linalg.norm(self.centres[new] - query, axis=1).tolist(), strict=True):
                     heapq.heappush(frontier, (dv, v))
-        return [at for d, at in found if d <= SEARCH_RATIO * nearest or rows < 2 * least_rows]
+        return [at for d, at in found if d <= SEARCH_RATIO * -needed[0][0]]
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -165,9 +173,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, max_sample: int =
     def lists_of(x: pd.Series) -> pd.Series:
         return pd.Series([v.astype(np.int32) for v in index.lists_of(np.stack(x))], dtype=object) if len(x) else pd.Series([], dtype=object)
 
-    posted = checkpointed(usable.withColumn("list", F.explode(lists_of("vector"))))
-    for row in posted.groupBy("list").agg(F.count("*").alias("n")).collect():  # one row for each of at most MAX_LISTS lists
-        index.sizes[row["list"]] = row["n"]
+    posted = checkpointed(usable.select("*", F.posexplode(lists_of("vector")).alias("place", "list")))
+    own = F.count_distinct(F.when(F.col("place") == 0, F.col("vec_id")))
+    for row in posted.groupBy("list").agg(F.count("*").alias("n"), own.alias("own")).collect():  # one row for each of at most MAX_LISTS lists
+        index.sizes[row["list"]], index.own[row["list"]] = row["n"], row["own"]
 
     @F.pandas_udf("array<int>")
     def searched(x: pd.Series) -> pd.Series:

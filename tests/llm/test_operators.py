@@ -195,3 +195,11 @@ def test_every_cluster_is_reached_with_hundreds_of_lists(spark, monkeypatch):
         found.setdefault(row.query_id, set()).add(row.vec_id)
     hits = [len(found[q] & set(np.argsort(((x - x[q]) ** 2).sum(1))[1:11].tolist())) for q in range(0, 24_000, 100)]
     assert np.mean(hits) >= 9 and min(hits) > 0
+
+
+def test_members_of_a_small_remote_group_get_all_their_neighbours(spark):
+    r = np.random.default_rng(6)
+    x = np.r_[r.normal(size=(1500, 8)), r.normal(size=(5, 8)) * 0.01 + 1000, np.full((4, 8), -1000.0)]
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = vector_search.nearest(rows, (F.col("vec_id") % 100 == 0) | (F.col("vec_id") >= 1500)).groupBy("query_id").count().collect()
+    assert {row["query_id"]: row["count"] for row in got} == dict.fromkeys([*range(0, 1500, 100), *range(1500, 1509)], 10)
