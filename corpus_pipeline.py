@@ -13,6 +13,9 @@ from salesmart.llm import mixing, near_duplicates, packing, quality, toxicity
 from salesmart.llm.queries import GOOD_FROM, TOXIC_FROM, table
 from salesmart.sources.tables import new_run_dir
 
+#: Documents that share this much of their shingles are near-copies.
+NEAR_COPY_PERCENT = 80
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity score is below TOXIC_FROM."""
@@ -28,7 +31,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-copies."""
-    return near_duplicates.without_copies(docs)
+    return near_duplicates.without_copies(docs, NEAR_COPY_PERCENT)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from salesmart.llm import archives, fingerprints, html_text, mixing, near_duplicates, packing, quality, sharding, toxicity, vector_search
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, _bucket int"
@@ -55,6 +56,13 @@ def test_near_copies_equal_brute_force(spark, odd_docs):
     assert near_duplicates.group(odd_docs.limit(0)).count() == 0
 
 
+def test_training_documents_that_share_four_fifths_are_copies(spark):
+    words = [f"w{i}" for i in range(54)]
+    changed = [*words[:20], "other", *words[21:]]  # 45 of 55 shingles are shared
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed)), (3, _prose(1))], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()} == {1, 3}
+
+
 def test_mix_meets_its_targets(spark, odd_docs):
     rows = {r.doc_id: r for r in mixing.mix(odd_docs).collect()}
     assert len(rows) == odd_docs.count() and rows[0].size == 0
