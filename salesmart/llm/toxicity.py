@@ -34,7 +34,6 @@ LEAST_LETTERS = 5
 DISCOUNT = 0.75
 LETTERS = 500
 START, END = "\x02", "\x03"
-SLOT_BITS = 20
 VOCABULARY_PER_FLUSH = 300_000
 FEATURES = 6
 #: A word counts as suspicious when toxic documents make each of its letters e^0.5 times as likely.
@@ -66,31 +65,34 @@ def hashes(joined: str, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return state, context
 
 
-def _slot(h: np.ndarray) -> np.ndarray:
-    return ((h * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+@dataclass
+class Ratios:
+    """Log-likelihood ratios by 64-bit hash, in the order of the hashes; as many as there are."""
 
+    keys: np.ndarray
+    values: np.ndarray
 
-def _tag(h: np.ndarray) -> np.ndarray:
-    return (h & np.uint64(0xFFFF)).astype(np.int64) + 1
+    def of(self, h: np.ndarray, otherwise: np.ndarray | float) -> np.ndarray:
+        """The ratio of each hash, or ``otherwise`` where there is none."""
+        if not len(self.keys):
+            return np.broadcast_to(otherwise, h.shape)
+        at = np.minimum(np.searchsorted(self.keys, h), len(self.keys) - 1)
+        return np.where(self.keys[at] == h, self.values[at], otherwise)
 
 
 @dataclass
 class Evidence:
-    """Log-likelihood ratios by n-gram and by context, in two tables of a fixed number of slots."""
+    """What is known of every n-gram and every context, and the evidence of the words worked out so far."""
 
-    grams: np.ndarray
-    gram_tags: np.ndarray
-    contexts: np.ndarray
-    context_tags: np.ndarray
+    grams: Ratios
+    contexts: Ratios
     known: dict[str, float] = field(default_factory=dict)
 
     def learn(self, words: list[str]) -> None:
         """Work out the evidence of ``words`` together and remember it."""
         joined, at, n = spelled(words)
         gram, context = hashes(joined, at)
-        g, c = _slot(gram), _slot(context)
-        value = np.where(self.context_tags[c] == _tag(context), self.contexts[c], 0.0)
-        value = np.where(self.gram_tags[g] == _tag(gram), self.grams[g], value)
+        value = self.grams.of(gram, self.contexts.of(context, 0.0))
         starts = np.cumsum(n) - n
         letters = np.arange(len(value)) - np.repeat(starts, n) + 1
         total = np.cumsum(value)
@@ -224,32 +226,26 @@ def _ratios(grams: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     full = grams.join(contexts, "context").withColumn("suffix", F.substring("gram", 2, ORDER - 1)).join(backoff, "suffix")
     return (
-        full.select("gram", (F.col("t2") + F.col("o2")).alias("n"), *(F.log(likelihood(f"t{k}") / likelihood(f"o{k}")).alias(_PARTS[k]) for k in range(3))),
+        full.select("gram", *(F.log(likelihood(f"t{k}") / likelihood(f"o{k}")).alias(_PARTS[k]) for k in range(3))),
         contexts.select(
-            F.concat("context", F.lit(END)).alias("gram"), (F.col("t2_sum") + F.col("o2_sum")).alias("n"),
+            F.concat("context", F.lit(END)).alias("gram"),
             *(F.log(left(f"t{k}") / left(f"o{k}")).alias(_PARTS[k]) for k in range(3)),
         ),
     )
 
 
-def _table(ratios: DataFrame, of_context: bool) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """``ratios`` by hash slot.  At most 2^SLOT_BITS rows reach the driver; of a slot's n-grams, the most frequent stays."""
+def _gathered(ratios: DataFrame, of_context: bool) -> dict[str, Ratios]:
+    """All of ``ratios`` by hash, for each part of the sample.  They grow with the spellings in labelled documents."""
 
     @F.pandas_udf("long")
     def key(grams: pd.Series) -> pd.Series:
-        joined = "".join(grams)
-        h = hashes(joined, np.arange(len(grams)) * ORDER)[of_context]
-        return pd.Series((_slot(h) << 17) | _tag(h))
+        return pd.Series(hashes("".join(grams), np.arange(len(grams)) * ORDER)[of_context].view(np.int64))
 
-    best = F.max_by(F.struct("key", *_PARTS), F.struct("n", "key"))
-    rows = ratios.withColumn("key", key("gram")).groupBy(F.shiftright("key", 17)).agg(best.alias("best")).select("best.*").toArrow()
-    keys = rows["key"].to_numpy()
-    slot, tags = keys >> 17, np.zeros(1 << SLOT_BITS, np.int32)
-    tags[slot] = keys & 0x1FFFF
-    values = {p: np.zeros(1 << SLOT_BITS, np.float32) for p in _PARTS}
-    for p in _PARTS:
-        values[p][slot] = rows[p].to_numpy()
-    return tags, values
+    rows = ratios.select(key("gram").alias("key"), *(F.col(p).cast("float") for p in _PARTS)).toArrow()
+    keys = rows["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    keys = keys[order]
+    return {p: Ratios(keys, rows[p].to_numpy()[order]) for p in _PARTS}
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 1_000_000, max_calibration: int = 20_000) -> ToxicityModel:
@@ -269,8 +265,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 1_000_000, max_c
         .groupBy("gram").agg(*(F.sum(c).alias(c) for c in ("t0", "o0", "t1", "o1")))
     )
     by_gram, by_context = _ratios(grams)
-    (tags, grams_of), (context_tags, contexts_of) = _table(by_gram, False), _table(by_context, True)
-    first, second, both = (Evidence(grams_of[p], tags, contexts_of[p], context_tags) for p in _PARTS)
+    grams_of, contexts_of = _gathered(by_gram, False), _gathered(by_context, True)
+    first, second, both = (Evidence(grams_of[p], contexts_of[p]) for p in _PARTS)
 
     @F.pandas_udf("array<double>")
     def unseen(texts: pd.Series, half: pd.Series) -> pd.Series:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from salesmart.llm import archives, fingerprints, html_text, mixing, near_duplicates, packing, quality, sharding, toxicity, vector_search
+from salesmart.llm.frames import labelled_sample
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, _bucket int"
 WORDS = ["river", "stone", "garden", "winter", "letter", "market", "silver", "candle", "forest", "window", "harbor", "morning"]
@@ -138,14 +139,22 @@ def test_scores_tell_held_out_documents_apart(spark):
 def test_a_word_is_judged_by_its_most_telling_beginning():
     joined, at, _ = toxicity.spelled(["grobbl"])
     gram, _ = toxicity.hashes(joined, at[:6])
-    size = 1 << toxicity.SLOT_BITS
-    values, tags = np.zeros(size, np.float32), np.zeros(size, np.int64)
-    values[toxicity._slot(gram)], tags[toxicity._slot(gram)] = 1.5, toxicity._tag(gram)
-    evidence = toxicity.Evidence(values, tags, np.zeros(size, np.float32), np.zeros(size, np.int64))
+    none = toxicity.Ratios(np.zeros(0, np.uint64), np.zeros(0, np.float32))
+    evidence = toxicity.Evidence(toxicity.Ratios(np.sort(gram), np.full(6, 1.5, np.float32)), none)
     evidence.learn(["grobbl" + "ishness" * 3, "river", "a", "grob"])
     assert [evidence.known[w] for w in ("grobbl" + "ishness" * 3, "river", "a", "grob")] == [1.5, 0, 0, 1.2]
 
 
+def test_no_spelling_is_dropped_from_the_model(spark):
+    r = random.Random(8)
+    words = ["".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=10)) for _ in range(40_000)]
+    table = spark.createDataFrame([(i, " ".join(words[i::400]), i % 2) for i in range(400)], "doc_id long, text string, toxic int")
+    evidence = toxicity.fit(table.select("doc_id", "text"), table.drop("text")).evidence
+    learned = [w for i in labelled_sample(table, "toxic", 400).toPandas()["doc_id"] for w in words[i::400]]
+    grams = np.unique(toxicity.hashes(*toxicity.spelled(learned)[:2])[0])
+    assert np.isfinite(evidence.grams.of(grams, np.nan)).all()
+
+
 def test_host_consensus_finds_the_article(spark):
     page = '<html><body><nav><a href="/">Home</a></nav><div class="ad">Buy</div><div class="text p{}"><h1>Head</h1><p>A &amp; b\n c<p>{}</div><div class="comments"><p>Nice</div><footer>End</footer>'
     rows = [(i, "http://x.example/a", page.format(i, "word " * 50)) for i in range(5)]
