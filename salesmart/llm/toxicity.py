@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from salesmart.llm.frames import labelled_sample
 from salesmart.sources.tables import checkpointed
 
-ORDER = 6
+ORDER = 8
 #: The shortest beginning of a longer word that may speak for it.
 LEAST_LETTERS = 5
 DISCOUNT = 0.75
