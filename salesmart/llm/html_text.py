@@ -39,6 +39,10 @@ _BOILERPLATE_NAMES = {
     "disqus", "footer", "login", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "replies",
     "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+#: Words that only say what kind of part a name stands for.
+_PART_NAMES = {"area", "bar", "block", "box", "button", "buttons", "container", "form", "inner", "links", "list", "posts", "section", "site", "wrapper"}
+#: Elements that no name turns into boilerplate.
+_TRUSTED_TAGS = {"html", "body", "main", "article", "h1", "h2", "h3", "h4", "h5", "h6"}
 _MAIN_NAMES = {"article", "main", "content", "post", "entry", "story", "body"}
 
 
@@ -46,9 +50,9 @@ class Blocks:
     """The text blocks of one page in order, each with the path of its container."""
 
     def __init__(self, page: str):
-        #: (path, text, characters inside links, whether boilerplate surrounds it)
-        self.blocks: list[tuple[str, str, int, bool]] = []
-        self._open: list[tuple[str, str, bool]] = []
+        #: (path, text, characters inside links, whether boilerplate surrounds it, paths of doubtful containers around it)
+        self.blocks: list[tuple[str, str, int, bool, tuple[str, ...]]] = []
+        self._open: list[tuple[str, str, bool, tuple[str, ...]]] = []
         self._text: list[str] = []
         self._linked = self._links = 0
         at = 0
@@ -74,6 +78,7 @@ class Blocks:
                     self._enter(tag, attributes)
         self._add(page[at:])
         self._flush()
+        self._cleared = self._with_most_text()
 
     def _add(self, text: str) -> None:
         if text:
@@ -83,24 +88,36 @@ class Blocks:
     def _flush(self) -> None:
         text = " ".join(html.unescape("".join(self._text)).split()) if self._text else ""
         if text:
-            path, aside = next(((p, a) for t, p, a in reversed(self._open) if t not in _TEXT_BLOCKS), ("", False))
-            self.blocks.append((path, text, self._linked, aside or any(a for _, _, a in self._open[-3:])))
+            path, aside = next(((p, a) for t, p, a, _ in reversed(self._open) if t not in _TEXT_BLOCKS), ("", False))
+            doubtful = self._open[-1][3] if self._open else ()
+            self.blocks.append((path, text, self._linked, aside or any(a for _, _, a, _ in self._open[-3:]), doubtful))
         self._text, self._linked = [], 0
 
     def _enter(self, tag: str, attributes: str) -> None:
         while tag in _TEXT_BLOCKS and self._open and self._open[-1][0] == "p":
             self._open.pop()
-        path, aside = (self._open[-1][1], self._open[-1][2]) if self._open else ("", False)
-        names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes))
-        words = set(_SPLIT.split(names.lower()))
-        within = any(t in ("article", "main") for t, _, _ in self._open)
-        aside |= tag in _BOILERPLATE_TAGS or bool(words & _BOILERPLATE_NAMES) or bool(_HIDDEN.search(attributes))
-        aside |= not within and (tag == "header" or "header" in words)
+        path, aside, doubtful = self._open[-1][1:] if self._open else ("", False, ())
+        within = any(t in ("article", "main") for t, *_ in self._open)
+        aside |= tag in _BOILERPLATE_TAGS or (tag == "header" and not within) or bool(_HIDDEN.search(attributes))
+        named = pure = False
+        if attributes and tag not in _TRUSTED_TAGS:
+            unwanted = _BOILERPLATE_NAMES if within else _BOILERPLATE_NAMES | {"header"}
+            words: set[str] = set()
+            for name in _NAMES.finditer(attributes):
+                own = set(_SPLIT.split((name[1] or name[2] or name[3] or "").lower())) - {""}
+                # A section's id is often its title, such as "search-methods".
+                if tag != "section" or name[0].split("=")[0].strip().lower() != "id" or own <= unwanted | _PART_NAMES:
+                    words |= own
+            named = bool(words & unwanted)
+            pure = named and (tag in _TEXT_BLOCKS or words <= unwanted | _PART_NAMES)
+        aside |= pure
         if tag not in _TEXT_BLOCKS:
             given = _CLASS.search(attributes)
             classes = sorted(re.sub(r"\d+", "", next(filter(None, given.groups()), "")).lower().split()) if given else []
             path += "/" + ".".join([tag, *classes])
-        self._open.append((tag, path, aside))
+        if named and not pure:
+            doubtful = (*doubtful, path)
+        self._open.append((tag, path, aside, doubtful))
 
     def _close(self, tag: str) -> None:
         for k in range(len(self._open) - 1, -1, -1):
@@ -108,11 +125,26 @@ class Blocks:
                 del self._open[k:]
                 return
 
+    def _with_most_text(self) -> set[str]:
+        """Doubtful containers, such as "content no-comments", that hold most of the running text and so are no boilerplate."""
+        total, held = 0, defaultdict(int)
+        for _, text, linked, aside, doubtful in self.blocks:
+            if not aside:
+                worth = max(0, len(text) - 2 * linked)
+                total += worth
+                for path in set(doubtful):
+                    held[path] += worth
+        return {path for path, worth in held.items() if 2 * worth > total}
+
+    def _unwanted(self, aside: bool, doubtful: tuple[str, ...], chosen: str = "") -> bool:
+        """Whether a block is boilerplate when ``chosen`` is extracted; doubts about ``chosen`` and what is around it are settled."""
+        return aside or any(d not in self._cleared and not f"{chosen}/".startswith(d + "/") for d in doubtful)
+
     def best(self) -> str | None:
         """The path of the container with the most running text, or None if the page has none."""
         scores: dict[str, float] = defaultdict(float)
-        for path, text, linked, aside in self.blocks:
-            if aside:
+        for path, text, linked, aside, doubtful in self.blocks:
+            if self._unwanted(aside, doubtful):
                 continue
             worth = max(0, len(text) - 2 * linked) + 1
             # A container is worth its own text, and those around it a share that falls with each step out.
@@ -127,7 +159,7 @@ class Blocks:
 
     def within(self, path: str) -> str:
         """The text at and below ``path`` without boilerplate, a line for each block."""
-        return "\n".join(text for p, text, _, aside in self.blocks if not aside and (p == path or p.startswith(path + "/") or not path))
+        return "\n".join(text for p, text, _, aside, doubtful in self.blocks if not self._unwanted(aside, doubtful, path) and (p == path or p.startswith(path + "/") or not path))
 
 
 def host(url: Column) -> Column:

@@ -164,6 +164,21 @@ def test_host_consensus_finds_the_article(spark):
     assert (got[5], got[6], got[7]) == ("Head\nA & b c\nd", "", "")
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<body class="has-sidebar"><article><h1>Head</h1><p>{}</p></article></body>',
+        '<body><div class="content no-comments"><h1>Head</h1><p>{}</p></div></body>',
+        '<body><article><h2 id="related-work">Head</h2><p>{}</p></article></body>',
+        '<body><article><section id="search-methods"><h2>Head</h2><p>{}</p></section></article></body>',
+    ],
+)
+def test_names_that_mention_boilerplate_do_not_drop_an_article(page):
+    text = "word " * 50 + "end"
+    blocks = html_text.Blocks(page.format(text).replace("</body>", '<div class="sidebar"><p>Aside</p></div></body>'))
+    assert blocks.within(blocks.best()) == f"Head\n{text}"
+
+
 def test_archives_give_back_every_page(spark, scratch_dir):
     body = "<p>" + "same " * 40
     pages = spark.createDataFrame([(3, "u", body), (1, None, body), (2, "u", "short"), (5, "u", "short"), (4, "ü v", None)], "page_id long, url string, html string")
