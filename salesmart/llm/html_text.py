@@ -141,7 +141,7 @@ class Blocks:
         return aside or any(d not in self._cleared and not f"{chosen}/".startswith(d + "/") for d in doubtful)
 
     def best(self) -> str | None:
-        """The path of the container with the most running text, or None if the page has none."""
+        """The path of the article around the container with the most running text, or None if the page has none."""
         scores: dict[str, float] = defaultdict(float)
         for path, text, linked, aside, doubtful in self.blocks:
             if self._unwanted(aside, doubtful):
@@ -155,7 +155,38 @@ class Blocks:
                 if not path:
                     break
                 path = path.rpartition("/")[0]
-        return max(scores, key=lambda p: (scores[p], p)) if scores else None
+        return self._widened(max(scores, key=lambda p: (scores[p], p))) if scores else None
+
+    def _widened(self, path: str) -> str:
+        """The outermost container around ``path`` that adds text of the article, such as its heading, but no boilerplate.
+
+        An article element is taken whole.  Other containers are taken while
+        they add running text and have no boilerplate before the text of
+        ``path``, as a page's own header and navigation are.
+        """
+        parts = path.split("/")
+        whole = next((k for k, part in enumerate(parts) if part.split(".")[0] == "article"), None)
+        if whole is not None:
+            return "/".join(parts[: whole + 1])
+        best = path
+        for k in range(len(parts) - 1, 1, -1):
+            if parts[k - 1].split(".")[0] in ("body", "html"):
+                break
+            outer, adds, started = "/".join(parts[:k]), False, False
+            for p, text, linked, aside, doubtful in self.blocks:
+                if f"{p}/".startswith(path + "/"):
+                    started = True
+                elif f"{p}/".startswith(outer + "/"):
+                    if self._unwanted(aside, doubtful):
+                        if not started:
+                            return best
+                    elif 2 * linked > len(text):
+                        return best
+                    else:
+                        adds = True
+            if adds:
+                best = outer
+        return best
 
     def within(self, path: str) -> str:
         """The text at and below ``path`` without boilerplate, a line for each block."""

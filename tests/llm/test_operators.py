@@ -179,6 +179,20 @@ def test_names_that_mention_boilerplate_do_not_drop_an_article(page):
     assert blocks.within(blocks.best()) == f"Head\n{text}"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<article><header><h1>Head</h1></header><p>Lead</p><div class="entry-content"><p>{0}</p><p>{0}</p></div></article>',
+        '<div class="text"><h1>Head</h1><p>Lead</p><section><p>{0}</p></section><section><p>{0}</p></section></div>',
+        '<div class="text"><h1>Head</h1><p>Lead</p><ul><li>{0}</li><li>{0}</li></ul></div>',
+    ],
+)
+def test_text_beside_the_largest_container_is_kept(page):
+    text = "word " * 50 + "end"
+    blocks = html_text.Blocks(f"<body><nav><p>Menu</p></nav>{page.format(text)}<footer>End</footer></body>")
+    assert blocks.within(blocks.best()) == f"Head\nLead\n{text}\n{text}"
+
+
 def test_archives_give_back_every_page(spark, scratch_dir):
     body = "<p>" + "same " * 40
     pages = spark.createDataFrame([(3, "u", body), (1, None, body), (2, "u", "short"), (5, "u", "short"), (4, "ü v", None)], "page_id long, url string, html string")
