@@ -1,13 +1,14 @@
 """Write web pages to ZIP-packaged WARC archives and read their records in place.
 
-An archive is a ZIP file with two stored members: a WARC file, each of whose
-records is compressed on its own, and an index of where they lie.  Readers find
+An archive is a ZIP file with stored members: WARC files, each of whose records
+is compressed on its own, and indexes of where they lie.  Readers find
 the members through the ZIP directory at the end of the file and then fetch
 single records by their byte ranges; nothing is unpacked.
 """
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import io
@@ -50,7 +51,51 @@ def parse_record(raw: bytes) -> tuple[dict[str, str], bytes]:
     """Headers and payload of one compressed record."""
     head, _, rest = gzip.decompress(raw).partition(b"\r\n\r\n")
     headers = dict(line.partition(": ")[::2] for line in head.decode("utf-8", "surrogatepass").split("\r\n")[1:])
-    return headers, rest[: int(headers["Content-Length"])].partition(b"\r\n\r\n")[2]
+    content = rest[: int(headers["Content-Length"])]
+    return headers, content.partition(b"\r\n\r\n")[2] if headers.get("Content-Type", "").startswith("application/http") else content
+
+
+def has_digest(payload: bytes, stated: str) -> bool:
+    """Whether ``payload`` has the digest ``stated`` as algorithm:value, in hexadecimal or base 32."""
+    algorithm, _, value = stated.partition(":")
+    digest = hashlib.new(algorithm.lower().replace("-", ""), payload)
+    return value.lower() == digest.hexdigest() or value.upper().rstrip("=") == base64.b32encode(digest.digest()).decode().rstrip("=")
+
+
+def page_number(record_id: str | None) -> int | None:
+    """The page_id in a record's id, or None for ids that other writers gave."""
+    found = re.fullmatch(r"<urn:page:(-?\d+)>", record_id or "")
+    return int(found[1]) if found else None
+
+
+def index_entries(index: bytes) -> Iterator[tuple[str | None, int, int]]:
+    """File name, offset and length of each record in an index of JSON lines, CDXJ or CDX with its legend."""
+    legend: list[str] = []
+    for line in index.decode("utf-8", "surrogatepass").split("\n"):
+        if line.split()[:1] == ["CDX"]:
+            legend = line.split()[1:]
+        elif legend and line.strip():
+            fields = dict(zip(legend, line.split(), strict=True))
+            yield fields["g"], int(fields["V"]), int(fields["S"])
+        elif "{" in line and not line.startswith("!"):
+            entry = json.loads(line[line.index("{") :])
+            yield entry.get("filename"), int(entry["offset"]), int(entry["length"])
+
+
+def located_records(file: pa.NativeFile) -> list[tuple[int, int]]:
+    """Where each indexed record of an archive starts and how long it is."""
+    members = stored_members(file)
+    warcs = {name.rpartition("/")[2]: at for name, (at, _) in members.items() if name.startswith("archive/") and name.endswith(".warc.gz")}
+    found = {}
+    for name, (at, length) in members.items():
+        if name.startswith("indexes/") and name.removesuffix(".gz").endswith((".jsonl", ".cdxj", ".cdx")):
+            file.seek(at)
+            index = file.read(length)
+            for warc, offset, n in index_entries(gzip.decompress(index) if name.endswith(".gz") else index):
+                if warc is None and len(warcs) != 1:
+                    raise ValueError(f"{name} does not say which WARC file a record is in")
+                found[(warcs[warc.rpartition("/")[2]] if warc else next(iter(warcs.values()))) + offset] = n
+    return list(found.items())
 
 
 def stored_members(file: pa.NativeFile) -> dict[str, tuple[int, int]]:
@@ -130,7 +175,7 @@ def write(pages: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             for page_id, url, payload, refers_to in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 record = warc_record(page_id, url, payload, refers_to)
-                index.append(json.dumps({"page_id": page_id, "offset": records.tell(), "length": len(record)}))
+                index.append(json.dumps({"page_id": page_id, "filename": RECORDS.rpartition("/")[2], "offset": records.tell(), "length": len(record)}))
                 records.write(record)
                 if records.tell() >= ARCHIVE_BYTES:
                     yield save()
@@ -145,7 +190,7 @@ def read(archives: DataFrame) -> DataFrame:
 
     A stored payload's digest and length are taken from the payload itself; a
     record whose payload does not have the digest it states is an error.
-    Revisits have a NULL payload.
+    Revisits have a NULL payload.  Records of other writers have no page_id.
     """
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,13 +198,9 @@ def read(archives: DataFrame) -> DataFrame:
             for archive in batch["archive"].to_pylist():
                 store, path = fs.FileSystem.from_uri(archive)
                 with store.open_input_file(path) as file:
-                    members = stored_members(file)
-                    at, length = members[INDEX]
-                    file.seek(at)
-                    entries = [json.loads(x) for x in file.read(length).splitlines()]
-                start = members[RECORDS][0]
+                    entries = located_records(file)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([archive] * len(entries)), pa.array([start + e["offset"] for e in entries], pa.int64()), pa.array([e["length"] for e in entries], pa.int64())],
+                    [pa.array([archive] * len(entries)), *(pa.array([e[k] for e in entries], pa.int64()) for k in range(2))],
                     ["archive", "at", "length"],
                 )
 
@@ -177,13 +218,14 @@ def read(archives: DataFrame) -> DataFrame:
                     opened, file = archive, store.open_input_file(path)
                 file.seek(at)
                 headers, payload = parse_record(file.read(length))
-                stated, stored = headers["WARC-Payload-Digest"].removeprefix("sha256:"), headers["WARC-Type"] == "response"
-                if stored and hashlib.sha256(payload).hexdigest() != stated:
+                stated, stored = headers.get("WARC-Payload-Digest"), headers["WARC-Type"] != "revisit"
+                if stored and stated and not has_digest(payload, stated):
                     raise ValueError(f"damaged record at byte {at} of {archive}")
-                refers_to = headers.get("WARC-Refers-To")
+                length = headers.get("Payload-Length")
                 out.append((
-                    int(headers["WARC-Record-ID"][10:-1]), headers["WARC-Target-URI"], headers["WARC-Type"], refers_to and int(refers_to[10:-1]), stated,
-                    len(payload) if stored else int(headers["Payload-Length"]), payload if stored else None,
+                    page_number(headers.get("WARC-Record-ID")), headers.get("WARC-Target-URI"), headers["WARC-Type"], page_number(headers.get("WARC-Refers-To")),
+                    hashlib.sha256(payload).hexdigest() if stored else stated and stated.removeprefix("sha256:"),
+                    len(payload) if stored else length and int(length), payload if stored else None,
                 ))
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in out], t) for k, t in enumerate(types)], names)
         if file is not None:

@@ -5,6 +5,9 @@ All texts, pages and labels are made up for the tests.
 
 from __future__ import annotations
 
+import base64
+import gzip
+import hashlib
 import io
 import os
 import random
@@ -201,6 +204,23 @@ def test_archives_give_back_every_page(spark, scratch_dir):
     assert bytes(got[1].payload).decode() == body and got[3].payload_bytes == len(body) and got[4].payload_bytes == 0
 
 
+def test_archives_of_other_writers_are_read(spark, scratch_dir):
+    """Two WARC files with a CDXJ index; the records are made up for the test."""
+    sha1 = base64.b32encode(hashlib.sha1(b"two").digest()).decode()
+    http = b"HTTP/1.1 200 OK\r\n\r\ntwo"
+    head = f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:0>\r\nWARC-Target-URI: v\r\nWARC-Payload-Digest: sha1:{sha1}\r\nContent-Type: application/http\r\nContent-Length: {len(http)}\r\n\r\n"
+    records = {"a.warc.gz": archives.warc_record(1, "u", b"one", None), "b.warc.gz": gzip.compress(head.encode() + http + b"\r\n\r\n")}
+    with zipfile.ZipFile(f"{scratch_dir}/other.wacz", "w") as z:
+        for name, record in records.items():
+            z.writestr(f"archive/{name}", record)
+        index = "".join(f'x 2024 {{"offset": "0", "length": "{len(record)}", "filename": "{name}"}}\n' for name, record in records.items())
+        z.writestr("indexes/index.cdx.gz", gzip.compress(index.encode()))
+    got = archives.read(spark.createDataFrame([(f"file://{scratch_dir}/other.wacz",)], "archive string")).collect()
+    assert {(r.page_id, r.url, bytes(r.payload)) for r in got} == {(1, "u", b"one"), (None, "v", b"two")}
+    legend = b" CDX N b a m s k r M S V g\nx 2024 u text/html 200 d - - 7 5 a.warc.gz\n"
+    assert list(archives.index_entries(legend)) == [("a.warc.gz", 5, 7)]
+
+
 def test_zip64_directory_is_read():
     out = io.BytesIO()
     with zipfile.ZipFile(out, "w") as z:
