@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import archives, html_text, mixing, near_duplicates, packing, quality, sharding, toxicity, vector_search
+from salesmart.llm import archives, html_text, licenses, mixing, near_duplicates, packing, quality, sharding, toxicity, vector_search
 from salesmart.llm.frames import held_out
 from salesmart.sources.tables import new_run_dir
 
@@ -69,3 +69,14 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every landed web page and return the catalogue of records as read back from the archives."""
     written = archives.write(table(spark, data_dir, "pages"), new_run_dir(spark, "archives"))
     return archives.read(written).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def stated_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses and rights notices that every document states, for leaving out what may not be trained on."""
+    found = licenses.scan(table(spark, data_dir, "documents").select("doc_id", "text"))
+    base, detections = F.col("base"), F.col("detections")
+    first, last = (reduce(F.transform(base, lambda d: d["first"])) for reduce in (F.array_min, F.array_max))
+    return found.select(
+        "doc_id", "n_words", F.size(base).cast("long").alias("n_base"), first.cast("long").alias("first_word"), last.cast("long").alias("last_word"),
+        licenses.labels(base).alias("base_labels"), licenses.labels(base, detections).alias("labels"), licenses.certainty(detections).alias("score"),
+    )
