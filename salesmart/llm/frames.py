@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.sources.tables import new_run_dir
+
 HELD_OUT_REMAINDER = 2
 
 
@@ -26,6 +28,13 @@ def labelled_sample(labels: DataFrame, label: str, most: int, doc_id: str = "doc
     return usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < int(share * 1_000_003))
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to the session's shared folder and read back: as durable as a checkpoint and, in columns, much smaller."""
+    folder = new_run_dir(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
 def numbered(rows: DataFrame, group: str, bucket: Column, order: list[Column], name: str) -> DataFrame:
     """``rows`` with ``name``: a gapless number from 0 within each ``group``.
 

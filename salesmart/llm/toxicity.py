@@ -18,6 +18,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -25,8 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.frames import labelled_sample
-from salesmart.sources.tables import checkpointed
+from salesmart.llm.frames import labelled_sample, stored
 
 ORDER = 8
 #: The shortest beginning of a longer word that may speak for it.
@@ -35,6 +35,8 @@ DISCOUNT = 0.75
 LETTERS = 500
 START, END = "\x02", "\x03"
 VOCABULARY_PER_FLUSH = 300_000
+#: New words whose evidence is worked out together.
+WORDS_AT_ONCE = 30_000
 FEATURES = 6
 #: A word counts as suspicious when toxic documents make each of its letters e^0.5 times as likely.
 SUSPICIOUS = 0.5
@@ -90,9 +92,12 @@ class Evidence:
 
     def learn(self, words: list[str]) -> None:
         """Work out the evidence of ``words`` together and remember it."""
+        if not words:
+            return
         joined, at, n = spelled(words)
         gram, context = hashes(joined, at)
-        value = self.grams.of(gram, self.contexts.of(context, 0.0))
+        gram, first, of = np.unique(gram, return_index=True, return_inverse=True)  # sorted keys are found much faster
+        value = self.grams.of(gram, self.contexts.of(context[first], 0.0)).astype(float)[of]
         starts = np.cumsum(n) - n
         letters = np.arange(len(value)) - np.repeat(starts, n) + 1
         total = np.cumsum(value)
@@ -105,18 +110,34 @@ class Evidence:
     def features(self, texts: pd.Series) -> np.ndarray:
         """A row of FEATURES numbers for each text; zeros for a text without words."""
         out = np.zeros((len(texts), FEATURES))
+        at, words, new = 0, [], {}
         for i, text in enumerate(texts):
-            words = set(_WORD.findall(text.lower())) if text else ()
-            if not words:
-                continue
-            if new := [w for w in words if w not in self.known]:
+            words.append(set(_WORD.findall(text.lower())) if text else set())
+            new.update(dict.fromkeys([w for w in words[-1] if w not in self.known]))
+            if len(new) > WORDS_AT_ONCE or i + 1 == len(texts):
+                self.learn(list(new))
+                out[at : i + 1] = self._described(words)
+                at, words, new = i + 1, [], {}
                 if len(self.known) > VOCABULARY_PER_FLUSH:
                     self.known.clear()
-                    new = list(words)
-                self.learn(new)
-            v = np.fromiter(map(self.known.__getitem__, words), float, len(words))
-            top = np.sort(v)[::-1][:8]
-            out[i] = v.mean(), top[0], top[:3].sum() / 3, top.sum() / 8, np.log1p((v > SUSPICIOUS).sum()), np.log1p(len(v))
+        return out
+
+    def _described(self, words: list[set[str]]) -> np.ndarray:
+        """The features of texts with these words, all of them known."""
+        out = np.zeros((len(words), FEATURES))
+        n = np.fromiter(map(len, words), np.int64, len(words))
+        some = np.flatnonzero(n)
+        if not len(some):
+            return out
+        n = n[some]
+        value = np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), float, n.sum())
+        starts = np.cumsum(n) - n
+        value = value[np.lexsort((-value, np.repeat(some, n)))]  # the strongest evidence of each text first
+        top = np.zeros((len(some), 8))
+        for k in range(8):
+            top[n > k, k] = value[starts[n > k] + k]
+        suspicious = np.add.reduceat((value > SUSPICIOUS).astype(float), starts)
+        out[some] = np.c_[np.add.reduceat(value, starts) / n, top[:, 0], top[:, :3].sum(1) / 3, top.sum(1) / 8, np.log1p(suspicious), np.log1p(n)]
         return out
 
 
@@ -188,9 +209,10 @@ def count_spellings(batches):
 
 def shared_backoff(grams: DataFrame) -> DataFrame:
     """(suffix, backoff): the probability of a letter after ORDER - 2 others by interpolated continuation counts."""
-    counts, longer = {}, grams.select(F.col("gram").alias("suffix"))
+    counts, longer = {}, grams.select(F.col("gram").alias("suffix"), F.lit(1).alias("lefts"))
     for n in range(ORDER - 1, 0, -1):  # each suffix is one letter longer on the left in as many ways as it has lefts
-        longer = counts[n] = longer.groupBy(F.substring("suffix", 2, n).alias("suffix")).agg(F.count("*").alias("lefts"))
+        # Reading the longer counts, though all are above 0, keeps their plan as it is, so Spark works each out once.
+        longer = counts[n] = longer.groupBy(F.substring("suffix", 2, n).alias("suffix")).agg(F.count_if(F.col("lefts") > 0).alias("lefts"))
     level = None
     for n in range(1, ORDER):
         same_context = Window.partitionBy(F.substring("suffix", 1, n - 1))
@@ -199,7 +221,7 @@ def shared_backoff(grams: DataFrame) -> DataFrame:
             counted = counted.withColumn("lower", F.lit(1.0 / LETTERS))
         else:
             lower = level.select(F.col("suffix").alias("rest"), F.col("backoff").alias("lower"))
-            counted = counted.withColumn("rest", F.substring("suffix", 2, n - 1)).join(lower, "rest")
+            counted = counted.join(lower, F.substring("suffix", 2, n - 1) == F.col("rest"))
         p = (F.greatest(F.col("lefts") - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col("kinds") * F.col("lower")) / F.col("total")
         level = counted.select("suffix", p.alias("backoff"))
     return level
@@ -259,10 +281,11 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 1_000_000, max_c
     """
     sample = labelled_sample(labels, "toxic", max_labelled).withColumn("half", F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2)))
     texts = docs.select("doc_id", "text").where(F.col("text").isNotNull())
-    grams = checkpointed(
+    grams = stored(
         texts.join(F.broadcast(sample), "doc_id", "left").select("text", "label", "half")
         .mapInArrow(count_spellings, "gram string, t0 long, o0 long, t1 long, o1 long")
-        .groupBy("gram").agg(*(F.sum(c).alias(c) for c in ("t0", "o0", "t1", "o1")))
+        .groupBy("gram").agg(*(F.sum(c).alias(c) for c in ("t0", "o0", "t1", "o1"))),
+        "spellings",
     )
     by_gram, by_context = _ratios(grams)
     grams_of, contexts_of = _gathered(by_gram, False), _gathered(by_context, True)
