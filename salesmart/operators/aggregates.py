@@ -75,6 +75,24 @@ def sales_kpis(
     return grouped.withColumn(aov, average_order_value(rev, orders))
 
 
+def sales_cube(silver: DataFrame) -> DataFrame:
+    """KPIs for every combination of country, product and month and every subtotal, from one scan.
+
+    ``by_country``, ``by_product`` and ``by_month`` say which of them a row is
+    about; the others are summed over and NULL.  A NULL month of a row by month
+    stands for undated lines.  Distinct counts are taken at every level.
+    """
+    kept = {"country": "by_country", "stock_code": "by_product", "month": "by_month"}
+    lines = silver.withColumn("month", F.trunc(utc_date("invoice_date"), "month"))
+    # Lines that count alike at every level are added up before they are repeated for each of them.
+    lines = lines.groupBy(*kept, "invoice", "customer_id").agg(revenue().alias("amount"), units().alias("units"))
+    cube = lines.cube(*kept).agg(
+        F.sum("amount").alias("revenue"), F.sum("units").alias("sales_volume"), distinct_count("invoice").alias("order_count"),
+        distinct_count("customer_id").alias("customer_count"), *((F.grouping(c) == 0).alias(flag) for c, flag in kept.items()),
+    )
+    return cube.select(*kept.values(), *kept, *KPI_NAMES[:-1], average_order_value("revenue", "order_count").alias("aov"))
+
+
 def reference_date(silver: DataFrame, ts: str = "invoice_date") -> DataFrame:
     """One-row frame holding the latest non-NULL timestamp: the recency anchor."""
     return silver.agg(F.max(ts).alias("anchor"))

@@ -136,6 +136,16 @@ def clean_transactions(bronze: DataFrame) -> DataFrame:
     return keep_positive(prepare_lines(bronze), "quantity")
 
 
+def basket_lines(bronze: DataFrame) -> DataFrame:
+    """(invoice, stock_code) of the lines that reach silver, repeats included.
+
+    For work on distinct products per invoice, which spares the removal of
+    repeated lines.
+    """
+    lines = drop_missing_keys(business_lines(bronze), ["customer_id", "invoice"])
+    return keep_positive(cast_columns(lines)).select("invoice", "stock_code")
+
+
 def cleaning_funnel(bronze: DataFrame) -> DataFrame:
     """Row counts after each cleaning step, from one grouped pass over bronze.
 

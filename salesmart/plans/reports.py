@@ -29,11 +29,13 @@ from salesmart.functions.columns import (
     year_of,
 )
 from salesmart.operators import aggregates as agg
+from salesmart.operators import baskets, churn, purchases, similar_texts
 from salesmart.operators import clustering as km
 from salesmart.operators import features as feat
 from salesmart.operators import quality
 from salesmart.operators.cleaning import (
     BUSINESS_COLUMNS,
+    basket_lines,
     business_lines,
     cleaning_funnel as funnel_counts,
     clean_transactions as clean_lines,
@@ -721,3 +723,53 @@ def hourly_sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.groupBy(utc_hour_start("invoice_date").alias("hour_start"), "country").agg(
         agg.revenue().alias("revenue"), agg.units().alias("units"), F.count("*").alias("lines")
     )
+
+
+# ---------------------------------------------------------------- buying behaviour
+
+
+def product_association_rules(spark: SparkSession, data_dir: str, min_support: float = 0.01) -> DataFrame:
+    """Which products are bought together, with support, confidence and lift, for cross-selling and bundles."""
+    return baskets.association_rules(basket_lines(bronze(spark, data_dir)), min_support)
+
+
+def recommend_products(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The products that best go with what each customer bought and that it has never bought."""
+    lines = checkpointed(silver(spark, data_dir).groupBy("customer_id", "invoice", "stock_code", "description").agg(F.count("*").alias("lines")))
+    return baskets.recommendations(lines, baskets.association_rules(lines), n)
+
+
+def match_returns_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each returned line with the sale it most likely undoes, to see which sales come back and how soon."""
+    return purchases.match_returns(prepare_lines(bronze(spark, data_dir)))
+
+
+def customer_buying_spells(spark: SparkSession, data_dir: str, gap_days: int = 14) -> DataFrame:
+    """Customers' purchases in spells, to see how often they return, after how long, and what each spell brings."""
+    return purchases.buying_spells(silver(spark, data_dir), gap_days)
+
+
+def customer_churn_risk(spark: SparkSession, data_dir: str, horizon_days: int = 90) -> DataFrame:
+    """How likely each customer is to buy nothing for the next ``horizon_days``."""
+    return churn.churn_risk(silver(spark, data_dir), horizon_days)
+
+
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's prices over time, to review changes and look up the price at any date."""
+    return purchases.price_history(silver(spark, data_dir))
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KPIs for every combination of country, product and month with all subtotals."""
+    return agg.sales_cube(silver(spark, data_dir))
+
+
+def similar_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog descriptions that differ by a typing error or two, to spot products entered twice."""
+    catalog = agg.longest_per_key(silver(spark, data_dir)).select("stock_code", similar_texts.folded_text("description").alias("form"))
+    codes = checkpointed(catalog.where(F.col("form") != "").groupBy("form").agg(F.min("stock_code").alias("code")))
+    pairs = similar_texts.similar_pairs(codes, "form")
+    return (
+        pairs.join(codes.toDF("text", "stock_code"), "text").join(codes.toDF("similar_text", "similar_stock_code"), "similar_text")
+        .select(F.col("text").alias("description"), F.col("similar_text").alias("similar_description"), "distance", "stock_code", "similar_stock_code")
+    )
