@@ -16,9 +16,11 @@ the JVM, so no join or Python code is involved.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +41,12 @@ def stable_layout(df: DataFrame, key: str, partitions: int) -> DataFrame:
     return df.repartition(partitions, key).sortWithinPartitions(key)
 
 
+def fit_vectors(df: DataFrame, cols: Sequence[str] = SCALED_FEATURES, out: str = "scaled_features") -> DataFrame:
+    """Rows with their rounded coordinates as a ``scaled_features`` vector."""
+    rounded = df.withColumns({f"__fit_{c}": F.round(F.col(c), FIT_DECIMALS) for c in cols})
+    return VectorAssembler(inputCols=[f"__fit_{c}" for c in cols], outputCol=out, handleInvalid="error").transform(rounded)
+
+
 def kmeans_points(
     df: DataFrame,
     cols: Sequence[str] = SCALED_FEATURES,
@@ -46,10 +54,18 @@ def kmeans_points(
     partitions: int = 16,
     out: str = "scaled_features",
 ) -> DataFrame:
-    """Rows with a ``scaled_features`` vector, in a repeatable layout for fitting."""
-    rounded = df.withColumns({f"__fit_{c}": F.round(F.col(c), FIT_DECIMALS) for c in cols})
-    laid_out = stable_layout(rounded, key, partitions)
-    return VectorAssembler(inputCols=[f"__fit_{c}" for c in cols], outputCol=out, handleInvalid="error").transform(laid_out)
+    """:func:`fit_vectors` in a repeatable layout for fitting."""
+    return fit_vectors(stable_layout(df, key, partitions), cols, out)
+
+
+@dataclass(frozen=True)
+class PointModel:
+    """Few distinct points, each the centre of its own cluster; stands in for a fitted model."""
+
+    points: list[list[float]]
+
+    def clusterCenters(self) -> list[list[float]]:
+        return self.points
 
 
 def fit_kmeans(
@@ -59,11 +75,16 @@ def fit_kmeans(
     seed: int = 42,
     max_iter: int = 20,
     tol: float = 1e-4,
-) -> KMeansModel:
+) -> KMeansModel | PointModel:
     """Train k-means (k-means|| start, Euclidean distance) on a vector column.
 
-    Fewer distinct points than ``k`` give fewer centres.
+    With at most ``k`` distinct points, of which MLlib may find no start, each
+    becomes a centre of its own.
     """
+    if points.select(F.approx_count_distinct(features) <= 2 * k).first()[0]:
+        distinct = points.select(vector_to_array(features).alias("point")).distinct().orderBy("point").limit(k + 1).collect()
+        if len(distinct) <= k:
+            return PointModel([r["point"] for r in distinct])
     km = KMeans(
         featuresCol=features,
         predictionCol="Cluster",
@@ -78,11 +99,19 @@ def fit_kmeans(
     return km.fit(points)
 
 
-def assign_clusters(df: DataFrame, model: KMeansModel, out: str = "Cluster") -> DataFrame:
+def assign_clusters(df: DataFrame, model: KMeansModel | PointModel, out: str = "Cluster", features: str = "scaled_features") -> DataFrame:
     """Add the zero-based number of the nearest fitted centre."""
+    if isinstance(model, PointModel):
+        known = F.array(*(F.array(*map(F.lit, p)) for p in model.points))
+        return df.withColumn(out, F.array_position(known, vector_to_array(features)).cast("int") - 1)
     return model.setPredictionCol(out).transform(df)
 
 
+def training_cost(model: KMeansModel | PointModel) -> float:
+    """Sum of squared distances of the fitted points to their centres."""
+    return 0.0 if isinstance(model, PointModel) else float(model.summary.trainingCost)
+
+
 def centre_rows(model: KMeansModel) -> list[tuple[int, list[float]]]:
     return [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())]
 

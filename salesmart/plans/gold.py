@@ -87,7 +87,8 @@ def fit_segments(features: DataFrame, k: int = 4, seed: int = 42, partitions: in
     customers, so the same customers always give the same layout and result.
     With ``materialize`` the features are checkpointed first, so the fit and
     the scoring do not recompute them; pass False when they are read from a
-    stored table.  Returns the model and the points with their ``Cluster``.
+    stored table.  Returns the model and the features with their ``Cluster``,
+    scored where they lie, without the layout that the fit needs.
     """
     if materialize:
         features = checkpointed(features)
@@ -95,7 +96,7 @@ def fit_segments(features: DataFrame, k: int = 4, seed: int = 42, partitions: in
         partitions = km.layout_partitions(features.count())
     points = km.kmeans_points(features, partitions=partitions)
     model = km.fit_kmeans(points, k=k, seed=seed)
-    return model, km.assign_clusters(points, model)
+    return model, km.assign_clusters(km.fit_vectors(features), model)
 
 
 def segment_customers(features: DataFrame, k: int = 4, seed: int = 42, partitions: int | None = None,
@@ -175,12 +176,25 @@ def segment_cost_by_k(features: DataFrame, ks=range(2, 9), seed: int = 42, parti
         rows = []
         for k in ks:
             model = km.fit_kmeans(points, k=k, seed=seed)
-            rows.append((int(k), len(model.clusterCenters()), float(model.summary.trainingCost)))
+            rows.append((int(k), len(model.clusterCenters()), km.training_cost(model)))
     finally:
         points.unpersist()
     return features.sparkSession.createDataFrame(rows, "k int, clusters int, cost double")
 
 
+def current_segments(rfm: DataFrame, centres: DataFrame) -> DataFrame:
+    """Score customers against stored centres by the standardization statistics of ``rfm`` itself.
+
+    Customers without all three features take no part.
+    """
+    complete = checkpointed(rfm.where(F.col("recency").isNotNull() & F.col("monetary").isNotNull()))
+    stats = [
+        feat.ScalerStats(r["feature"], int(r["n"]), float(r["mean"] or 0.0), float(r["std"] or 0.0))
+        for r in feat.scaler_stats_frame(feat.rfm_features(complete)).collect()
+    ]
+    return assign_segments(complete, stats, km.read_centres(centres))
+
+
 def assign_segments(rfm: DataFrame, stats_rows, centres) -> DataFrame:
     """Score customers against stored centres: nearest centre, distance and label."""
     points = feat.standardize_columns(feat.rfm_features(rfm), stats_rows)

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators import quality
-from salesmart.functions.columns import lenient_double
-from salesmart.operators.cleaning import TITLE_CASE_NAMES, clean_transactions, rename_columns
+from salesmart.operators.cleaning import clean_transactions
 from salesmart.plans import gold
 from salesmart.sources import csv_lines
 from salesmart.sources.tables import (
@@ -49,34 +48,13 @@ def ingest_bronze(spark: SparkSession, lines_path: str, bronze_path: str) -> Dat
     return read_parquet(spark, bronze_path)
 
 
-# Columns of the export CSV files as text, in header order, for reading without inference.
-EXPORT_CSV_SCHEMA = (
-    "Invoice string, StockCode string, Description string, Quantity string, InvoiceDate string, "
-    "Price string, `Customer ID` string, Country string"
-)
-
-
-def ingest_csv_files(spark: SparkSession, csv_path: str, bronze_path: str, infer_types: bool = False) -> DataFrame:
-    """Land export CSV files (with header lines) as the bronze table, without cleaning.
+def ingest_csv_files(spark: SparkSession, csv_path: str, bronze_path: str) -> DataFrame:
+    """Land a folder of export CSV files, each with a header line, as the bronze table, without cleaning.
 
-    By default every field is read as text with a fixed schema (one pass,
-    nothing lost to a failed inference) and price and customer become
-    doubles where they are decimal numbers; with ``infer_types`` Spark infers
-    the types, which costs an extra pass over the files.  Padding inside
-    fields is kept.  Each row records its source file.
+    Layout and types are those of :func:`ingest_bronze`, but an empty field is
+    NULL also where it is quoted.  Each row names its file.
     """
-    reader = (
-        spark.read.option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("escape", '"')
-    )
-    raw = reader.option("inferSchema", True).csv(csv_path) if infer_types else reader.schema(EXPORT_CSV_SCHEMA).csv(csv_path)
-    bronze = rename_columns(raw, TITLE_CASE_NAMES)
-    if not infer_types:
-        bronze = bronze.withColumns({"price": lenient_double("price"), "customer_id": lenient_double("customer_id")})
-    bronze = bronze.withColumn("source_file", F.input_file_name())
-    write_parquet(bronze, bronze_path)
+    write_parquet(csv_lines.typed_lines(csv_lines.read_export_files(spark, csv_path), empty_as_null=True), bronze_path)
     return read_parquet(spark, bronze_path)
 
 

@@ -30,7 +30,6 @@ from salesmart.functions.columns import (
 )
 from salesmart.operators import aggregates as agg
 from salesmart.operators import baskets, churn, purchases, similar_texts
-from salesmart.operators import clustering as km
 from salesmart.operators import features as feat
 from salesmart.operators import quality
 from salesmart.operators.cleaning import (
@@ -334,15 +333,7 @@ def approx_monetary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score customers against the stored segment centres without refitting."""
-    rfm = agg.customer_rfm(silver(spark, data_dir))
-    complete = rfm.where(F.col("recency").isNotNull() & F.col("monetary").isNotNull())
-    complete = checkpointed(complete)
-    stats = [
-        feat.ScalerStats(r["feature"], int(r["n"]), float(r["mean"] or 0.0), float(r["std"] or 0.0))
-        for r in feat.scaler_stats_frame(feat.rfm_features(complete)).collect()
-    ]
-    centres = km.read_centres(load_table(spark, data_dir, "segment_centres"))
-    return gold.assign_segments(complete, stats, centres)
+    return gold.current_segments(agg.customer_rfm(silver(spark, data_dir)), load_table(spark, data_dir, "segment_centres"))
 
 
 # ---------------------------------------------------------------- sales KPIs

@@ -14,7 +14,7 @@ header) and ``line``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import (
@@ -64,6 +64,22 @@ def split_fields(text: Column) -> Column:
     return F.transform(tokens, value)
 
 
+def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """(file_name, text, fields) of every data line in a folder of CSV files, each with its header line first.
+
+    Spark's CSV reader leaves out each file's header and blank lines, and cuts
+    large files into splits.  It is told to take a whole line as one field,
+    which is then split by :func:`split_fields`.
+    """
+    # A line that holds the separator counts as malformed to the reader, which then hands over the whole of it.
+    lines = (
+        spark.read.schema("line string, whole string")
+        .options(header=True, sep="\x01", quote="", lineSep="\n", columnNameOfCorruptRecord="whole")
+        .csv(path).select(F.col("_metadata.file_name").alias("file_name"), line_text(F.coalesce("whole", "line")).alias("text"))
+    )
+    return lines.where(F.col("text") != "").withColumn("fields", split_fields(F.col("text")))
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """Data lines only: header lines (line 1 of each file) and blank lines removed.
 
@@ -86,10 +102,14 @@ def parse_invoice_lines(lines: DataFrame) -> DataFrame:
     decimal number.  Missing trailing fields are NULL and fields beyond the
     eighth are ignored.  Nothing is deduplicated.
     """
-    rows = data_lines(lines)
+    return typed_lines(data_lines(lines))
+
+
+def typed_lines(rows: DataFrame, empty_as_null: bool = False) -> DataFrame:
+    """Bronze columns from split ``rows`` (file_name, fields); quoted empty fields become NULL too if ``empty_as_null``."""
     cols = []
     for i, name in enumerate(BRONZE_TEXT_COLUMNS):
-        v = _field(i)
+        v = F.nullif(_field(i), F.lit("")) if empty_as_null else _field(i)
         if name in ("price", "customer_id"):
             v = lenient_double(v)
         cols.append(v.alias(name))

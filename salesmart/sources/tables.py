@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+# What follows a table's path in the names of its next version while it is written, and of its last one.
+STAGED, SUPERSEDED = ".staged-", ".superseded-"
+
+
 class SchemaMismatchError(ValueError):
     """An overwrite would change the stored schema of a table."""
 
@@ -48,19 +52,37 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    return read_table(spark, path)
 
 
 def read_table(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
     """Current contents of a table written by :func:`overwrite_table` or :func:`replace_table`."""
+    if format != "delta":
+        _table_exists(spark, path)  # finishes a stopped replacement
     return spark.read.load(path, format=format)
 
 
+def _folder(spark: SparkSession, path: str):
+    """The folder at ``path`` and the filesystem it is on."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path.rstrip("/"))
+    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    folder, files = _folder(spark, path)
+    return files.exists(folder) or _resumed(spark, path)
+
+
+def _resumed(spark: SparkSession, path: str) -> bool:
+    """Finish a replacement that was stopped after the old table had moved away; whether there was one."""
+    folder, files = _folder(spark, path)
+    if any(c in path for c in "*?[{"):
+        return False
+    for old in files.globStatus(folder.suffix(f"{SUPERSEDED}*")) or []:
+        staged = folder.suffix(STAGED + old.getPath().getName().rpartition(SUPERSEDED)[2])
+        if files.exists(staged):
+            return files.rename(staged, folder)
+    return False
 
 
 def _plan_root_paths(df: DataFrame) -> list[str]:
@@ -94,9 +116,11 @@ def _guard_self_overwrite(df: DataFrame, path: str) -> None:
 def _replace(df: DataFrame, path: str, format: str = "parquet") -> None:
     """Write ``df`` in place of what ``path`` holds, which stays as it was if ``df`` fails.
 
-    Spark empties the target before a job runs.  Over an existing table the
-    rows are therefore first written beside it, and only copied once they are
-    complete.  Delta tables do this by themselves.
+    The rows are written once, beside the table.  Then the old table is renamed
+    to ``<path>.superseded-<id>`` and the new one takes its place.  Readers of
+    this module finish a replacement that was stopped between the two, so there
+    is always a whole table.  Superseded tables are left for the operator to
+    remove.  Delta tables do all this by themselves.
     """
     spark = df.sparkSession
     if format == "delta":
@@ -104,11 +128,12 @@ def _replace(df: DataFrame, path: str, format: str = "parquet") -> None:
     elif not _table_exists(spark, path):
         df.write.format(format).save(path)
     else:
-        staged = f"{path.rstrip('/')}.staged-{uuid.uuid4().hex[:12]}"
-        df.write.format(format).save(staged)
-        spark.read.load(staged, format=format).write.format(format).mode("overwrite").save(path)
-        made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staged)
-        made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made, True)
+        run = uuid.uuid4().hex[:12]
+        folder, files = _folder(spark, path)
+        df.write.format(format).save(f"{path.rstrip('/')}{STAGED}{run}")
+        for source, target in ((folder, folder.suffix(SUPERSEDED + run)), (folder.suffix(STAGED + run), folder)):
+            if not files.rename(source, target):
+                raise OSError(f"could not rename {source.toString()} to {target.toString()}")
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
@@ -157,10 +182,11 @@ def replace_table(df: DataFrame, path: str, format: str = "parquet") -> None:
 def write_sample(df: DataFrame, path: str, n: int = 10, order_by: list[str] | None = None) -> None:
     """Write ``n`` rows of ``df`` as a small marker table.
 
-    Without ``order_by`` any ``n`` rows are taken; with it the first ``n`` in
-    that order, which makes the marker repeatable.
+    Without ``order_by`` the first ``n`` rows found are taken, which as a rule
+    reads one split; with it the first ``n`` in that order, which makes the
+    marker repeatable.
     """
-    sample = df.orderBy(*order_by).limit(n) if order_by else df.limit(n)
+    sample = df.orderBy(*order_by).limit(n) if order_by else df.sparkSession.createDataFrame(df.take(n), df.schema)
     write_parquet(sample, path)
 
 

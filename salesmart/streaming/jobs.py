@@ -43,6 +43,7 @@ from salesmart.functions.columns import (
 from salesmart.operators.aggregates import days_between
 from salesmart.operators.cleaning import BUSINESS_COLUMNS
 from salesmart.plans.gold import BUSINESS_COLUMNS as GOLD_BUSINESS_COLUMNS
+from salesmart.plans.gold import current_segments
 from salesmart.sources import csv_lines
 from salesmart.streaming import changelog
 
@@ -249,6 +250,15 @@ def customer_rfm_view(spark: SparkSession, table_path: str) -> DataFrame:
     )
 
 
+def segment_view(spark: SparkSession, table_path: str, centres: DataFrame) -> DataFrame:
+    """Every customer's segment as of the last batch, from the totals that :func:`customer_totals` keeps.
+
+    The reference date and the standardization follow from all lines so far, so
+    a batch may move any customer; scores are therefore worked out when read.
+    """
+    return current_segments(customer_rfm_view(spark, table_path), centres)
+
+
 def late_lines_by_file(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
                        max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Monitor landed files: total, late and unparsed lines and the worst delay, per file."""
