@@ -10,6 +10,7 @@ read back; the others are lazy plans from bronze through silver.
 
 from __future__ import annotations
 
+import secrets
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -29,7 +30,7 @@ from salesmart.functions.columns import (
     year_of,
 )
 from salesmart.operators import aggregates as agg
-from salesmart.operators import baskets, churn, purchases, similar_texts
+from salesmart.operators import baskets, churn, demand, pseudonyms, purchases, restatements, similar_texts
 from salesmart.operators import features as feat
 from salesmart.operators import quality
 from salesmart.operators.cleaning import (
@@ -41,7 +42,7 @@ from salesmart.operators.cleaning import (
     keep_negative,
     prepare_lines,
 )
-from salesmart.plans import gold, jobs
+from salesmart.plans import gold, jobs, star
 from salesmart.sources import csv_lines
 from salesmart.sources.tables import (
     checkpointed,
@@ -764,3 +765,34 @@ def similar_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
         pairs.join(codes.toDF("text", "stock_code"), "text").join(codes.toDF("similar_text", "similar_stock_code"), "similar_text")
         .select(F.col("text").alias("description"), F.col("similar_text").alias("similar_description"), "distance", "stock_code", "similar_stock_code")
     )
+
+
+def forecast_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's expected units in the coming week, with the error such forecasts have had, for restocking."""
+    return demand.forecast_demand(silver(spark, data_dir))
+
+
+# ---------------------------------------------------------------- for others to use
+
+
+def sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sales days every night's load changed after they were reported, and from what revenue to what."""
+    return restatements.sales_restatements(bronze(spark, data_dir))
+
+
+def publish_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish silver as a star schema for dashboards and read it back."""
+    run = new_run_dir(spark, "star_schema")
+    write_parquet(silver(spark, data_dir), f"{run}/silver")
+    return star.publish_star_schema(spark, f"{run}/silver", run)
+
+
+def pseudonymise_customers(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """Write a copy of bronze for outside analysts, with stand-ins for the customer numbers.
+
+    The same ``secret`` gives the same stand-ins.  Without one a new one is
+    drawn and forgotten, so that nobody can trace them back.
+    """
+    path = f"{new_run_dir(spark, 'pseudonymised')}/lines"
+    write_parquet(pseudonyms.pseudonymised(bronze(spark, data_dir), secret or secrets.token_hex(32)), path)
+    return read_parquet(spark, path)

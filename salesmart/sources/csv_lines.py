@@ -72,10 +72,11 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     which is then split by :func:`split_fields`.
     """
     # A line that holds the separator counts as malformed to the reader, which then hands over the whole of it.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))  # as in a URI, where a plus stands for itself
     lines = (
         spark.read.schema("line string, whole string")
         .options(header=True, sep="\x01", quote="", lineSep="\n", columnNameOfCorruptRecord="whole")
-        .csv(path).select(F.col("_metadata.file_name").alias("file_name"), line_text(F.coalesce("whole", "line")).alias("text"))
+        .csv(path).select(name.alias("file_name"), line_text(F.coalesce("whole", "line")).alias("text"))
     )
     return lines.where(F.col("text") != "").withColumn("fields", split_fields(F.col("text")))
 

@@ -58,7 +58,7 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 def read_table(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
     """Current contents of a table written by :func:`overwrite_table` or :func:`replace_table`."""
     if format != "delta":
-        _table_exists(spark, path)  # finishes a stopped replacement
+        table_exists(spark, path)
     return spark.read.load(path, format=format)
 
 
@@ -68,7 +68,8 @@ def _folder(spark: SparkSession, path: str):
     return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a table at ``path``, after finishing a replacement of it that was stopped."""
     folder, files = _folder(spark, path)
     return files.exists(folder) or _resumed(spark, path)
 
@@ -125,7 +126,7 @@ def _replace(df: DataFrame, path: str, format: str = "parquet") -> None:
     spark = df.sparkSession
     if format == "delta":
         df.write.format(format).mode("overwrite").option("overwriteSchema", "true").save(path)
-    elif not _table_exists(spark, path):
+    elif not table_exists(spark, path):
         df.write.format(format).save(path)
     else:
         run = uuid.uuid4().hex[:12]
@@ -150,7 +151,7 @@ def overwrite_table(df: DataFrame, path: str, format: str = "parquet") -> None:
     as it was.  Stored columns missing from ``df`` are written as NULL.
     """
     spark = df.sparkSession
-    if _table_exists(spark, path):
+    if table_exists(spark, path):
         stored = spark.read.load(path, format=format).schema
         have = {f.name.lower(): f for f in df.schema.fields}
         want = {f.name.lower(): f for f in stored.fields}

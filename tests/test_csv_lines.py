@@ -82,23 +82,29 @@ def test_csv_bronze_cleans_like_typed_bronze(spark):
     assert got == [("1", 2, "X", False), ("4", 5, "X", True)]
 
 
-def test_ingest_csv_files_lands_text_fields(spark, scratch_dir):
+def test_csv_files_land_with_their_names_and_without_headers(spark, scratch_dir):
     from pathlib import Path
 
     from salesmart.plans import jobs
 
-    # Made-up export file with a quoted comma, padding and a missing customer.
-    Path(f"{scratch_dir}/in").mkdir()
-    Path(f"{scratch_dir}/in/export.csv").write_text(
-        HEADER + "\n" + '1,A,"TRAY, OAK",2,2021-01-01 10:00:00,2.5,10.0,UK\n' + '2,B," PAD ",x,2021-01-01 10:00:00,3 x,,UK\n'
-    )
-    bronze = jobs.ingest_csv_files(spark, f"{scratch_dir}/in", f"{scratch_dir}/bronze")
-    rows = {r.invoice: r for r in bronze.collect()}
-    assert rows["1"].description == "TRAY, OAK" and rows["1"].price == 2.5 and rows["1"].customer_id == 10.0
-    assert rows["2"].description == " PAD " and rows["2"].quantity == "x" and rows["2"].price is None
-    assert rows["2"].customer_id is None and rows["1"].source_file.endswith("export.csv")
-    silver = clean_transactions(bronze).collect()
-    assert [r.invoice for r in silver] == ["1"]
+    # Made-up export files: quoted comma, padding, missing and quoted empty fields, blank lines, line endings and an odd control character.
+    folder = Path(f"{scratch_dir}/in")
+    folder.mkdir()
+    header = HEADER.encode() + b"\r\n"
+    tray, pad = b'1,A,"TRAY, OAK",2,2021-01-01 10:00:00,2.5,10.0,UK\r\n', b'2,B," PAD ",x,2021-01-01 10:00:00,3 x,,UK\n'
+    (folder / "export +1 é%.csv").write_bytes(header + tray + b"\r\n\n" + pad + '3,"",é\x01é,"",,, 7.0 ,""\n'.encode())
+    rows = {r.invoice: r for r in jobs.ingest_csv_files(spark, str(folder), f"{scratch_dir}/bronze").collect()}
+    time = "2021-01-01 10:00:00"
+    assert {k: tuple(r)[1:] for k, r in rows.items()} == {
+        "1": ("A", "TRAY, OAK", "2", time, 2.5, 10.0, "UK", "export +1 é%.csv"),
+        "2": ("B", " PAD ", "x", time, None, None, "UK", "export +1 é%.csv"),
+        "3": (None, "é\x01é", None, None, None, 7.0, None, "export +1 é%.csv"),
+    }
+    (folder / "export_two.csv").write_bytes(header + tray)
+    more = jobs.ingest_csv_files(spark, str(folder), f"{scratch_dir}/bronze").collect()
+    assert [r for r in more if r.source_file == "export_two.csv"][0].invoice == "1"
+    assert {r.invoice: r for r in more if r.source_file != "export_two.csv"} == rows
+    assert [r.invoice for r in clean_transactions(spark.read.parquet(f"{scratch_dir}/bronze")).collect()] == ["1"]
 
 
 def test_parse_agrees_with_python_csv_reader(spark):

@@ -53,6 +53,19 @@ def test_two_distinct_points_give_two_centres(spark):
     assert len(model.clusterCenters()) == 2
 
 
+@pytest.mark.parametrize("customers", [1, 2, 3])
+def test_few_customers_are_segments_of_their_own(spark, customers):
+    rows = [(float(i), i, i, float(i), i - 1.0, 0.0, -i / 3) for i in range(customers)]
+    df = spark.createDataFrame(
+        rows, "CustomerID double, Recency int, Frequency bigint, Monetary double, "
+        "Recency_Scaled double, Frequency_Scaled double, Monetary_Scaled double"
+    )
+    for segments in (gold.segment_customers(df), gold.segment_customers_ranked(df)):
+        assert len({r.Customer_Segment for r in segments.collect()}) == customers
+    assert [r["size"] for r in gold.segment_centres(df).collect()] == [1] * customers
+    assert [r.clusters for r in gold.segment_cost_by_k(df, ks=(2, 3)).collect()] == [min(k, customers) for k in (2, 3)]
+
+
 def test_labels_follow_cluster_numbers(spark):
     df = spark.createDataFrame([(0,), (1,), (2,), (3,), (None,)], "c int")
     got = [r[0] for r in df.select(segment_label("c")).collect()]
