@@ -30,15 +30,21 @@ _SPLIT = re.compile(r"[^a-z]+|(?<=[a-z])(?=[A-Z])")
 #: Elements whose content is never text of the page.
 _UNREAD = {"script", "style", "template", "noscript", "textarea", "title", "svg", "iframe", "object", "select", "button"}
 _EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-_INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img"}
-#: Blocks of text; everything else that is not inline is a container.
+#: Blocks of text.
 _TEXT_BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "blockquote", "pre", "figcaption", "td", "th", "tr", "caption", "hr"}
+#: Elements that hold blocks.  All others, also unknown ones, are part of the running text.
+_CONTAINERS = {
+    "html", "head", "body", "main", "article", "section", "div", "center", "header", "footer", "hgroup", "nav", "aside", "search", "address", "details", "summary",
+    "dialog", "form", "fieldset", "legend", "figure", "ul", "ol", "dl", "menu", "dir", "table", "thead", "tbody", "tfoot", "noframes",
+}
 _BOILERPLATE_TAGS = {"nav", "aside", "footer", "form", "menu", "dialog"}
 _BOILERPLATE_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies",
     "disqus", "footer", "login", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "replies",
     "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+#: Those an article may well be about: beside other words, they need links to condemn a container.
+_TOPICS = {"banner", "consent", "cookie", "cookies", "login", "menu", "navigation", "notice", "popup", "promo", "related", "search", "share", "sharing", "social"}
 #: Words that only say what kind of part a name stands for.
 _PART_NAMES = {"area", "bar", "block", "box", "button", "buttons", "container", "form", "inner", "links", "list", "posts", "section", "site", "wrapper"}
 #: Elements that no name turns into boilerplate.
@@ -55,6 +61,7 @@ class Blocks:
         self._open: list[tuple[str, str, bool, tuple[str, ...]]] = []
         self._text: list[str] = []
         self._linked = self._links = 0
+        self._topical: set[str] = set()
         at = 0
         while found := _MARKUP.search(page, at):
             self._add(page[at : found.start()])
@@ -67,7 +74,7 @@ class Blocks:
                 at = end.end() if end else len(page)
             elif tag == "br":
                 self._text.append(" ")
-            elif tag in _INLINE:
+            elif tag not in _TEXT_BLOCKS and tag not in _CONTAINERS:
                 if tag == "a":
                     self._links = 0 if closing else 1
             else:
@@ -78,7 +85,7 @@ class Blocks:
                     self._enter(tag, attributes)
         self._add(page[at:])
         self._flush()
-        self._cleared = self._with_most_text()
+        self._cleared = self._cleared_of_doubt()
 
     def _add(self, text: str) -> None:
         if text:
@@ -109,14 +116,16 @@ class Blocks:
                 if tag != "section" or name[0].split("=")[0].strip().lower() != "id" or own <= unwanted | _PART_NAMES:
                     words |= own
             named = bool(words & unwanted)
-            pure = named and (tag in _TEXT_BLOCKS or words <= unwanted | _PART_NAMES)
+            pure = named and words <= unwanted | _PART_NAMES
         aside |= pure
         if tag not in _TEXT_BLOCKS:
             given = _CLASS.search(attributes)
             classes = sorted(re.sub(r"\d+", "", next(filter(None, given.groups()), "")).lower().split()) if given else []
             path += "/" + ".".join([tag, *classes])
-        if named and not pure:
+        if named and not pure and tag not in _TEXT_BLOCKS:
             doubtful = (*doubtful, path)
+            if words & unwanted <= _TOPICS:
+                self._topical.add(path)
         self._open.append((tag, path, aside, doubtful))
 
     def _close(self, tag: str) -> None:
@@ -125,16 +134,22 @@ class Blocks:
                 del self._open[k:]
                 return
 
-    def _with_most_text(self) -> set[str]:
-        """Doubtful containers, such as "content no-comments", that hold most of the running text and so are no boilerplate."""
-        total, held = 0, defaultdict(int)
+    def _cleared_of_doubt(self) -> set[str]:
+        """Doubtful containers that are no boilerplate after all.
+
+        Some hold most of the running text, as "content no-comments" may.
+        Others, such as "cookie-recipe", are only named after what they are
+        about, and hold more text than links.
+        """
+        total, held, running = 0, defaultdict(int), defaultdict(int)
         for _, text, linked, aside, doubtful in self.blocks:
             if not aside:
                 worth = max(0, len(text) - 2 * linked)
                 total += worth
                 for path in set(doubtful):
                     held[path] += worth
-        return {path for path, worth in held.items() if 2 * worth > total}
+                    running[path] += len(text) - 2 * linked
+        return {path for path, worth in held.items() if 2 * worth > total or (path in self._topical and running[path] > 0)}
 
     def _unwanted(self, aside: bool, doubtful: tuple[str, ...], chosen: str = "") -> bool:
         """Whether a block is boilerplate when ``chosen`` is extracted; doubts about ``chosen`` and what is around it are settled."""
