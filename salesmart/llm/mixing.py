@@ -49,32 +49,49 @@ def source_targets(sized: DataFrame, weights: tuple[float, ...], total_share: fl
     return levels.select("source", "source_size", target.alias("target"))
 
 
-def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total_share: float = 1.5, most_copies: int = 2, seed: int = 1) -> DataFrame:
-    """How many copies of each document the mix takes.
+def ranked(sized: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
+    """Sized documents in the order in which their source's sample takes them.
 
-    ``docs`` has doc_id, text and source.  Returns doc_id, size (words),
-    source_size, target (of the source), copies and taken (words, repeats
-    counted).  Empty and NULL texts have size 0.  Rows that repeat an id draw
-    alike and count as documents of their own.
+    Adds ``certain`` (whole copies), ``rest`` (words left for the sample), ``rank``
+    (least first) and ``bucket``, which cuts a source's ranks into even parts.
     """
-    sized = checkpointed(docs.select("doc_id", F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size")))
-    targets = source_targets(sized, weights, total_share, most_copies).select(F.col("source").alias("_source"), "source_size", "target")
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rest = F.col("target") - F.col("certain") * F.col("source_size")
-    due = F.least(F.greatest(F.col("rest") / F.greatest("source_size", "size", F.lit(1)), F.lit(1e-12)), F.lit(1 - 1e-12))
+
+    def chance(of: Column) -> Column:
+        return F.least(F.greatest(F.col("rest") / F.greatest(of, F.lit(1)), F.lit(1e-12)), F.lit(1 - 1e-12))
+
+    def odds(p: Column) -> Column:
+        return p / (1 - p)
+
+    usual = chance(F.col("source_size"))
     # For a document longer than what is left, at most as likely as that it fits.
-    due = F.least(due, F.greatest(F.col("rest") / F.greatest("size", F.lit(1)), F.lit(1e-12)))
+    due = F.least(usual, chance(F.col("size")))
     draw = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) + 0.5) / float(1 << 40)
-    quotient = (F.col("draw") / (1 - F.col("draw"))) / (F.col("due") / (1 - F.col("due")))
-    ranked = (
+    # Times the odds that most of a source's documents are due, which keeps their order and spreads them over all buckets.
+    quotient = odds(F.col("draw")) / odds(F.col("due")) * odds(F.col("usual"))
+    return (
         sized.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
         .withColumn("certain", F.floor(ratio + 1e-9)).withColumn("rest", F.greatest(rest, F.lit(0.0)))
-        .withColumns({"due": due, "draw": draw}).withColumn("rank", quotient / (1 + quotient))
+        .withColumns({"usual": usual, "due": due, "draw": draw}).withColumn("rank", quotient / (1 + quotient))
         .withColumn("bucket", F.floor(F.col("rank") * RANK_BUCKETS))
     )
+
+
+def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total_share: float = 1.5, most_copies: int = 2, seed: int = 1) -> DataFrame:
+    """How many copies of each document the mix takes.
+
+    ``docs`` has doc_id, text and source.  Returns doc_id, size (words),
+    source_size, target (of the source), copies and taken (words, repeats
+    counted).  Empty and NULL texts have size 0.  Rows that repeat an id draw
+    alike and count as documents of their own.
+    """
+    sized = checkpointed(docs.select("doc_id", F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size")))
+    targets = source_targets(sized, weights, total_share, most_copies).select(F.col("source").alias("_source"), "source_size", "target")
+    placed = ranked(sized, targets, seed)
     before = Window.partitionBy("_source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
-        ranked.groupBy(F.col("source").alias("_source"), F.col("bucket").alias("_bucket")).agg(F.sum("size").alias("words"))
+        placed.groupBy(F.col("source").alias("_source"), F.col("bucket").alias("_bucket")).agg(F.sum("size").alias("words"))
         .select("_source", "_bucket", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("start"))
     )
     ahead = Window.partitionBy("source", "bucket").orderBy("rank", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
@@ -82,7 +99,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total_share: fl
     # The last document is taken if that brings the source nearer to its target.
     sampled = (F.col("size") > 0) & (F.col("reached") + F.col("size") / 2 <= F.col("rest"))
     return (
-        ranked.join(starts, F.col("source").eqNullSafe(F.col("_source")) & (F.col("bucket") == F.col("_bucket")))
+        placed.join(starts, F.col("source").eqNullSafe(F.col("_source")) & (F.col("bucket") == F.col("_bucket")))
         .withColumn("reached", reached).withColumn("copies", F.col("certain") + sampled.cast("long"))
         .select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
     )
