@@ -31,6 +31,8 @@ ARCHIVE_BYTES = 64_000_000
 #: Payloads below this size are always stored, as a reference would save little.
 REVISIT_FROM = 100
 SALTS = 16
+#: Archived bytes that a task reads back in one go, and payload bytes it hands on at once.
+READ_BYTES, BATCH_BYTES = 4_000_000, 16_000_000
 
 
 def warc_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
@@ -208,8 +210,12 @@ def read(archives: DataFrame) -> DataFrame:
         names = ["page_id", "url", "record_type", "refers_to", "payload_digest", "payload_bytes", "payload"]
         types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary()]
         opened, file = None, None
+
+        def packed(rows: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)], names)
+
         for batch in batches:
-            out = []
+            out, held = [], 0
             for archive, at, length in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if archive != opened:
                     if file is not None:
@@ -227,10 +233,16 @@ def read(archives: DataFrame) -> DataFrame:
                     hashlib.sha256(payload).hexdigest() if stored else stated and stated.removeprefix("sha256:"),
                     len(payload) if stored else length and int(length), payload if stored else None,
                 ))
-            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in out], t) for k, t in enumerate(types)], names)
+                held += len(payload)
+                if held >= BATCH_BYTES:
+                    yield packed(out)
+                    out, held = [], 0
+            yield packed(out)
         if file is not None:
             file.close()
 
-    located = archives.select("archive").mapInArrow(locate, "archive string, at long, length long")
-    spread = located.repartition("archive", F.floor(F.col("at") / 4_000_000)).sortWithinPartitions("archive", "at")
+    located = checkpointed(archives.select("archive").mapInArrow(locate, "archive string, at long, length long"))
+    # The locations are few bytes for many, so the number of tasks is given; Spark would merge them into one.
+    tasks = 1 + (located.agg(F.sum("length")).first()[0] or 0) // READ_BYTES
+    spread = located.repartition(tasks, "archive", F.floor(F.col("at") / READ_BYTES)).sortWithinPartitions("archive", "at")
     return spread.mapInArrow(fetch, "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary")

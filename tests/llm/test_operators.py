@@ -196,6 +196,26 @@ def test_text_beside_the_largest_container_is_kept(page):
     assert blocks.within(blocks.best()) == f"Head\nLead\n{text}\n{text}"
 
 
+def test_names_of_topics_and_unknown_elements_keep_their_text():
+    long = "<p>" + "A long paragraph about pans and pots. " * 6 + "</p>"
+    page = (
+        f'<div class="post">{long}<p id="search-methods-2">Methods</p><ul><li id="related-work">Work</li></ul><div class="cookie-recipe"><p>Mix butter.</p></div>'
+        f'<p>two <ruby>k<rt>v</rt></ruby> three <my-term>four</my-term></p>{long}<div class="related-stories"><a href="x">Another</a></div>'
+        '<div class="user-comments"><p>Great!</p></div><p class="ad">Buy</p></div>'
+    )
+    blocks = html_text.Blocks(page)
+    assert blocks.within(blocks.best()).split("\n")[1:-1] == ["Methods", "Work", "Mix butter.", "two kv three four"]
+
+
+@pytest.mark.parametrize("share", [0.001, 0.999, 1.0, 1.5, 2.0])
+def test_no_part_of_a_source_holds_most_of_its_documents(spark, share):
+    """Whatever share of a source is due, its documents are ranked in many even parts."""
+    sized = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("s").alias("source"), F.lit(3).cast("long").alias("size"))
+    targets = spark.createDataFrame([("s", 60_000, 60_000 * share)], "_source string, source_size long, target double")
+    parts = mixing.ranked(sized, targets, 1).groupBy("bucket").count()
+    assert parts.agg(F.max("count")).first()[0] < 100
+
+
 def test_archives_give_back_every_page(spark, scratch_dir):
     body = "<p>" + "same " * 40
     pages = spark.createDataFrame([(3, "u", body), (1, None, body), (2, "u", "short"), (5, "u", "short"), (4, "ü v", None)], "page_id long, url string, html string")
