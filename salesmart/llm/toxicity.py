@@ -223,7 +223,7 @@ def shared_backoff(grams: DataFrame) -> DataFrame:
             lower = level.select(F.col("suffix").alias("rest"), F.col("backoff").alias("lower"))
             counted = counted.join(lower, F.substring("suffix", 2, n - 1) == F.col("rest"))
         p = (F.greatest(F.col("lefts") - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col("kinds") * F.col("lower")) / F.col("total")
-        level = counted.select("suffix", p.alias("backoff"))
+        level = counted.select("suffix", p.cast("float").alias("backoff"))
     return level
 
 
@@ -246,7 +246,8 @@ def _ratios(grams: DataFrame) -> tuple[DataFrame, DataFrame]:
         own = F.when(F.col(f"{c}_sum") > 0, F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / F.col(f"{c}_sum")).otherwise(0.0)
         return own + left(c) * F.col("backoff")
 
-    full = grams.join(contexts, "context").withColumn("suffix", F.substring("gram", 2, ORDER - 1)).join(backoff, "suffix")
+    # The contexts' many columns come last, so that no shuffle carries them along.
+    full = grams.withColumn("suffix", F.substring("gram", 2, ORDER - 1)).join(backoff, "suffix").drop("suffix").join(contexts, "context")
     return (
         full.select("gram", *(F.log(likelihood(f"t{k}") / likelihood(f"o{k}")).alias(_PARTS[k]) for k in range(3))),
         contexts.select(
