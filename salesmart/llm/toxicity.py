@@ -208,15 +208,19 @@ def count_spellings(batches):
 
 
 def shared_backoff(grams: DataFrame) -> DataFrame:
-    """(suffix, backoff): the probability of a letter after ORDER - 2 others by interpolated continuation counts."""
-    counts, longer = {}, grams.select(F.col("gram").alias("suffix"), F.lit(1).alias("lefts"))
+    """(suffix, backoff): the probability of a letter after ORDER - 2 others by interpolated continuation counts.
+
+    All ``grams`` count, but only suffixes of ``wanted`` ones are returned.
+    """
+    counts, longer = {}, grams.select(F.col("gram").alias("suffix"), "wanted")
     for n in range(ORDER - 1, 0, -1):  # each suffix is one letter longer on the left in as many ways as it has lefts
-        # Reading the longer counts, though all are above 0, keeps their plan as it is, so Spark works each out once.
-        longer = counts[n] = longer.groupBy(F.substring("suffix", 2, n).alias("suffix")).agg(F.count_if(F.col("lefts") > 0).alias("lefts"))
+        shorter = longer.groupBy(F.substring("suffix", 2, n).alias("suffix"))
+        # Two steps read every length's counts, so they are stored rather than worked out twice.
+        longer = counts[n] = stored(shorter.agg(F.count("*").alias("lefts"), F.max("wanted").alias("wanted")), "suffixes")
     level = None
     for n in range(1, ORDER):
         same_context = Window.partitionBy(F.substring("suffix", 1, n - 1))
-        counted = counts[n].withColumns({"total": F.sum("lefts").over(same_context), "kinds": F.count("*").over(same_context)})
+        counted = counts[n].withColumns({"total": F.sum("lefts").over(same_context), "kinds": F.count("*").over(same_context)}).where("wanted")
         if level is None:
             counted = counted.withColumn("lower", F.lit(1.0 / LETTERS))
         else:
@@ -229,14 +233,15 @@ def shared_backoff(grams: DataFrame) -> DataFrame:
 
 def _ratios(grams: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Log-likelihood ratios by n-gram and by context, for the models of each half of the sample and of both."""
-    backoff = shared_backoff(grams)  # before the grams that only unlabelled documents have are left out
+    # Half A's model scores half B's documents, so a gram is wanted wherever either class has counted it.
+    grams = grams.withColumn("wanted", F.col("t0") + F.col("o0") + F.col("t1") + F.col("o1") > 0)
+    backoff = shared_backoff(grams)
     for c in "to":
         grams = grams.withColumn(f"{c}2", F.col(f"{c}0") + F.col(f"{c}1"))
     kinds = [f"{c}{k}" for k in range(3) for c in "to"]
     sums = [F.sum(c).alias(f"{c}_sum") for c in kinds]
     types = [F.count(F.when(F.col(c) > 0, 1)).alias(f"{c}_types") for c in kinds]
-    # Half A's model scores half B's documents, so a gram is needed wherever either class has counted it.
-    grams = grams.where(F.col("t2") + F.col("o2") > 0).withColumn("context", F.substring("gram", 1, ORDER - 1))
+    grams = grams.where("wanted").drop("wanted").withColumn("context", F.substring("gram", 1, ORDER - 1))
     contexts = grams.groupBy("context").agg(*sums, *types)
 
     def left(c: str) -> Column:
