@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -36,7 +36,8 @@ BASE = 1.1
 _RAISED = 25
 #: Four standard deviations of the estimated similarity.
 MARGIN = 0.11
-BLOCK = 512
+#: Most rows of a block and, unless single rows are larger, about the most bytes of their shingles.
+BLOCK, BLOCK_BYTES = 512, 16 << 20
 MAX_CACHED_WORDS = 500_000
 SALTS = 16
 _FACTORS = np.random.default_rng(20).integers(1, 2**63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -108,18 +109,19 @@ def tree(a: np.ndarray, b: np.ndarray) -> tuple[list[int], list[int]]:
     return [x for x, r in ends if x != r], [r for x, r in ends if x != r]
 
 
-def in_blocks(members: DataFrame, group: str, node: str = "node") -> DataFrame:
+def in_blocks(members: DataFrame, group: str, size: Column | None = None) -> DataFrame:
     """``members`` with ``meet`` and ``side``: each pair of a group's rows has a common ``meet`` with few rows.
 
-    Groups of more than BLOCK rows are cut into blocks.  A pair of blocks meets
+    Groups of more than BLOCK rows, or of more than BLOCK_BYTES where ``size`` tells
+    the bytes of a row, are cut into blocks.  A pair of blocks meets
     with one on side 0 and one on side 1; a block meets itself on side 2.
     """
-    sizes = members.groupBy(group).agg(F.count("*").alias("_n")).where("_n > 1")
-    blocks = F.ceil(F.col("_n") / BLOCK).cast("int")
+    sizes = members.groupBy(group).agg(F.count("*").alias("_n"), F.sum(F.lit(0) if size is None else size).alias("_bytes")).where("_n > 1")
+    blocks = F.least("_n", F.greatest(F.ceil(F.col("_n") / BLOCK), F.ceil(F.col("_bytes") / BLOCK_BYTES))).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
     side = F.when(F.col("_own") == F.col("_other"), 2).otherwise((F.col("_own") > F.col("_other")).cast("int"))
     return (
-        members.join(sizes, group).withColumn("_blocks", blocks).withColumn("_own", F.pmod(F.xxhash64(node), F.col("_blocks")))
+        members.join(sizes, group).withColumn("_blocks", blocks).withColumn("_own", F.pmod(F.xxhash64("node"), F.col("_blocks")))
         .withColumn("_other", other).withColumn("side", side.cast("long"))
         .withColumn("meet", F.xxhash64(group, F.least("_own", "_other"), F.greatest("_own", "_other")))
     )
@@ -260,7 +262,7 @@ def group(docs: DataFrame, percent: int = 85) -> DataFrame:
     members = ties.select("node", F.col("root").alias("group")).union(ties.select("root", "root").distinct())
     full = texts.join(members, F.col("doc_id") == F.col("node")).select("group", "node", "text")
     full = checkpointed(full.mapInArrow(_full_sets, "group long, node long, shingles binary"))
-    links = connected(compared(in_blocks(full, "group"), ["node", "shingles"], linked(percent)))
+    links = connected(compared(in_blocks(full, "group", F.octet_length("shingles")), ["node", "shingles"], linked(percent)))
     # Every set's component, copied once per salt so that no set's copies have to meet in one task.
     found = sets.select("digest", "node").join(links, "node", "left").select(F.col("digest").alias("_digest"), F.coalesce("root", "node").alias("_root"))
     salted = found.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
