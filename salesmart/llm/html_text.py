@@ -13,12 +13,12 @@ import html
 import re
 import zlib
 from collections import defaultdict
+from collections.abc import Iterable
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PATHS_PER_HOST = 8
 SALTS = 16
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*'|["'])*+)>""", re.S)
@@ -203,6 +203,15 @@ class Blocks:
                 best = outer
         return best
 
+    def agreed(self, paths: Iterable[str]) -> str:
+        """The text at the first of ``paths`` that has any on this page."""
+        here: set[str] = {""}
+        for path, *_ in self.blocks:
+            while path not in here:
+                here.add(path)
+                path = path.rpartition("/")[0]
+        return next((text for p in paths if p in here and (text := self.within(p))), "")
+
     def within(self, path: str) -> str:
         """The text at and below ``path`` without boilerplate, a line for each block."""
         return "\n".join(text for p, text, _, aside, doubtful in self.blocks if not self._unwanted(aside, doubtful, path) and (p == path or p.startswith(path + "/") or not path))
@@ -213,17 +222,15 @@ def host(url: Column) -> Column:
 
 
 def host_paths(pages: DataFrame) -> DataFrame:
-    """(host, paths): each host's winning path and up to PATHS_PER_HOST - 1 runners-up, most votes first."""
+    """(host, paths): every path that several pages of the host voted for, most votes first."""
 
     @F.pandas_udf("string")
     def vote(htmls: pd.Series) -> pd.Series:
         return pd.Series([Blocks(h or "").best() for h in htmls], dtype=object)
 
     votes = pages.select(host(F.col("url")).alias("host"), vote("html").alias("path")).where("path is not null")
-    ranked = votes.groupBy("host", "path").agg(F.count("*").alias("votes")).withColumn(
-        "rank", F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path"))
-    )
-    best = ranked.where(F.col("rank") <= PATHS_PER_HOST).groupBy("host").agg(F.array_sort(F.collect_list(F.struct("rank", "path"))).alias("paths"))
+    shared = votes.groupBy("host", "path").agg(F.count("*").alias("votes")).where("votes > 1")
+    best = shared.groupBy("host").agg(F.array_sort(F.collect_list(F.struct((-F.col("votes")).alias("rank"), "path"))).alias("paths"))
     return best.select("host", F.col("paths.path").alias("paths"))
 
 
@@ -245,8 +252,7 @@ def extract(pages: DataFrame) -> DataFrame:
         out = []
         for page, agreed in zip(pages, paths, strict=True):
             blocks = Blocks(zlib.decompress(page).decode("utf-8", "surrogatepass"))
-            text = next((t for p in (agreed if agreed is not None else ()) if (t := blocks.within(p))), "")
-            out.append(text or blocks.within(blocks.best() or ""))
+            out.append(blocks.agreed(agreed if agreed is not None else ()) or blocks.within(blocks.best() or ""))
         return pd.Series(out, dtype=object)
 
     def dealt(frame: DataFrame, salt: Column) -> DataFrame:
