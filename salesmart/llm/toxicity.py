@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import chain
 
@@ -35,7 +36,7 @@ DISCOUNT = 0.75
 LETTERS = 500
 START, END = "\x02", "\x03"
 VOCABULARY_PER_FLUSH = 300_000
-#: New words whose evidence is worked out together.
+#: Words whose n-grams are worked out together.
 WORDS_AT_ONCE = 30_000
 FEATURES = 6
 #: A word counts as suspicious when toxic documents make each of its letters e^0.5 times as likely.
@@ -182,18 +183,20 @@ def count_spellings(batches):
     seen: dict[str, None] = {}
     classes = [Counter() for _ in range(4)]
 
-    def flush() -> pa.RecordBatch:
-        words = list(seen)
-        joined, at, n = spelled(words)
-        gram, _ = hashes(joined, at)
-        _, first, of = np.unique(gram, return_index=True, return_inverse=True)
-        columns = [np.bincount(of, np.repeat([float(c[w]) for w in words], n), len(first)).astype(np.int64) for c in classes]
+    def flush() -> Iterator[pa.RecordBatch]:
+        words = sorted(seen)  # words that begin alike share n-grams
+        for k in range(0, len(words), WORDS_AT_ONCE):
+            some = words[k : k + WORDS_AT_ONCE]
+            joined, at, n = spelled(some)
+            gram, _ = hashes(joined, at)
+            _, first, of = np.unique(gram, return_index=True, return_inverse=True)
+            columns = [np.bincount(of, np.repeat([float(c[w]) for w in some], n), len(first)).astype(np.int64) for c in classes]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([joined[i : i + ORDER] for i in at[first]]), *map(pa.array, columns)], ["gram", "t0", "o0", "t1", "o1"]
+            )
         seen.clear()
         for c in classes:
             c.clear()
-        return pa.RecordBatch.from_arrays(
-            [pa.array([joined[i : i + ORDER] for i in at[first]]), *map(pa.array, columns)], ["gram", "t0", "o0", "t1", "o1"]
-        )
 
     for batch in batches:
         for text, label, half in zip(*(c.to_pylist() for c in batch.columns), strict=True):
@@ -202,9 +205,9 @@ def count_spellings(batches):
             if label is not None:
                 classes[2 * half + (not label)].update(words)
             if len(seen) > VOCABULARY_PER_FLUSH:
-                yield flush()
+                yield from flush()
     if seen:
-        yield flush()
+        yield from flush()
 
 
 def shared_backoff(grams: DataFrame) -> DataFrame:
