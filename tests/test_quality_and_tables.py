@@ -171,3 +171,21 @@ def test_time_followed_by_a_line_break_is_null(spark):
 
     df = spark.createDataFrame([("2021-01-01 10:00:00\n",), ("2021-01-01 10:00:00",)], "t string")
     assert [r[0] is None for r in df.select(strict_timestamp("t")).collect()] == [True, False]
+
+
+def test_tables_are_read_in_small_splits_unless_the_session_says_otherwise(spark):
+    from conftest import data_root
+
+    from salesmart.sources import tables
+
+    key, folder = "spark.sql.files.maxPartitionBytes", str(data_root() / "sf0.001")
+    before = spark.conf.get(key, None)
+    try:
+        spark.conf.unset(key)
+        tables.load_table(spark, folder, "invoice_lines")
+        assert spark.conf.get(key) == tables.SPLIT_BYTES
+        spark.conf.set(key, "64m")
+        tables.read_parquet(spark, tables.table_path(folder, "invoice_lines"))
+        assert spark.conf.get(key) == "64m"
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
