@@ -189,3 +189,23 @@ def test_tables_are_read_in_small_splits_unless_the_session_says_otherwise(spark
         assert spark.conf.get(key) == "64m"
     finally:
         spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+
+
+def test_shuffles_start_with_more_parts_for_larger_tables(spark, monkeypatch):
+    from conftest import data_root
+
+    from salesmart.sources import tables
+
+    key, folder = "spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(data_root() / "sf0.001")
+    before = spark.conf.get(key, None)
+    try:
+        spark.conf.unset(key)
+        tables.load_table(spark, folder, "invoice_lines")
+        assert spark.conf.get(key, None) is None
+        size = (data_root() / "sf0.001" / "invoice_lines.parquet").stat().st_size
+        for parts in (50, 100, 20):
+            monkeypatch.setattr(tables, "PART_BYTES", size // parts)
+            tables.load_table(spark, folder, "invoice_lines")
+            assert int(spark.conf.get(key)) >= parts
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
