@@ -134,6 +134,11 @@ def summed(forms: DataFrame, numbers: Callable[[np.ndarray], np.ndarray]) -> np.
     return rows.sort_values("at")["value"].to_numpy()
 
 
+def held(forms: DataFrame) -> np.ndarray:
+    """All ``forms`` (column x) as one block, without an object for each number on the way."""
+    return forms.select("x").toArrow()["x"].combine_chunks().flatten().to_numpy().astype(float).reshape(-1, FORMS)
+
+
 def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 1_000_000, max_good: int = 20_000, block: int = 20_000) -> QualityModel:
     """Learn what good text looks like.
 
@@ -162,7 +167,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 1_000_000, max_g
     trusted = sample.where((F.col("label") == 1) & chosen(max_good, good)).select("doc_id", F.lit(True).alias("trusted"))
     forms = stored(docs.select("doc_id", "text").join(F.broadcast(trusted), "doc_id", "left").select("doc_id", "trusted", form_of("text").alias("x")), "forms")
     n = forms.count()
-    p, u = (np.array(x.select("x").toArrow()["x"].to_pylist(), float).reshape(-1, FORMS) for x in (forms.where("trusted"), forms.where(chosen(block, n))))
+    p, u = (held(x) for x in (forms.where("trusted"), forms.where(chosen(block, n))))
     if not len(p) or not len(u):
         return unknown
     mean, square = summed(forms, lambda x: np.r_[x.sum(0), (x * x).sum(0)]).reshape(2, -1) / n

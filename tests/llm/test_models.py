@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -46,6 +47,20 @@ def test_ratios_equal_plain_kneser_ney(spark):
     assert got == pytest.approx({g: _plain_ratio(counts, g) for g in got}, abs=1e-5)
 
 
+def test_forms_are_held_without_an_object_for_each_number(spark):
+    x = np.random.default_rng(3).normal(size=(2000, quality.FORMS)).astype(np.float32)
+    forms = spark.createDataFrame([(v.tolist(),) for v in x], "x array<float>").coalesce(1).cache()
+    assert quality.held(forms.limit(0)).shape == (0, quality.FORMS)
+    tracemalloc.start()
+    try:
+        got = quality.held(forms)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(np.sort(got, axis=0), np.sort(x.astype(float), axis=0))
+    assert most < 3 * got.nbytes
+
+
 def test_risk_over_all_texts_and_its_gradient_equal_plain_sums(spark):
     r = np.random.default_rng(2)
     x, w = r.normal(size=(300, quality.FORMS)).astype(np.float32), r.normal(size=quality.FORMS + 1) / 10
