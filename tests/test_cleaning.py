@@ -10,6 +10,7 @@ from fixtures import bronze_frame
 
 from salesmart.operators import cleaning
 from salesmart.operators.quality import require_conformance, SchemaConformanceError, schema_conformance_rows
+from salesmart.streaming.jobs import silver_columns
 
 
 def _silver_rows(spark, lines):
@@ -65,6 +66,13 @@ def test_strict_date_is_read_as_utc(spark):
     assert micros == int((datetime(2021, 3, 1, 23, 30) - datetime(1970, 1, 1)).total_seconds()) * 1_000_000
 
 
+def test_streamed_lines_parse_each_date_once(spark):
+    silver = silver_columns(bronze_frame(spark, [("1", "A", " X", 1, "2021-02-30 10:00:00", 1.0, 1.0, "UK"), ("2", "A", "X", 1, "2021-01-01 10:00:00", 1.0, 1.0, "UK")]))
+    assert silver._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
+    got = {r.invoice: (r.invoice_date is None, r.landed_date, r.landed_description) for r in silver.collect()}
+    assert got == {"1": (True, "2021-02-30 10:00:00", " X"), "2": (False, None, None)}
+
+
 def test_quantity_text_is_converted_leniently(spark):
     df = spark.createDataFrame(
         [("1", "A", "X", q, "2021-01-01 10:00:00", 1.0, 1.0, "UK") for q in ["x", "2.7", "0.5", " 12 ", "-3", "3 x"]],
